@@ -1,0 +1,7 @@
+"""Collects the DuckDB statements kept beside the jobs they describe."""
+
+from __future__ import annotations
+
+
+def all_statements() -> dict[str, str]:
+    return {}
