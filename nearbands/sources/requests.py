@@ -47,7 +47,7 @@ def search_bodies(requests: DataFrame) -> DataFrame:
     typed = elems.select(*_REQUEST_COLS, "_elems", element_types(F.col("_elems")).alias("_types"))
     status = (
         F.when(F.col("_elems").isNull(), F.lit(BAD_BODY))
-        .when(F.exists("_types", lambda t: ~is_key_like_type(t)), F.lit(BAD_ELEMENT))
+        .when(F.exists("_types", lambda t: ~F.coalesce(is_key_like_type(t), F.lit(False))), F.lit(BAD_ELEMENT))
         .otherwise(F.lit(ACCEPTED))
     )
     classified = typed.select(*_REQUEST_COLS, "_elems", status.alias("status"))
@@ -83,7 +83,11 @@ def build_bodies(requests: DataFrame) -> DataFrame:
     )
 
     def entry_ok(m):
-        return m["_t"].startswith("OBJECT") & is_scalar_key_type(m["key_t"]) & is_scalar_key_type(m["documentPath_t"])
+        # A missing member has no type; the check is then false, not unknown.
+        return F.coalesce(
+            m["_t"].startswith("OBJECT") & is_scalar_key_type(m["key_t"]) & is_scalar_key_type(m["documentPath_t"]),
+            F.lit(False),
+        )
 
     status = (
         F.when(F.col("_elems").isNull(), F.lit(BAD_BODY))
