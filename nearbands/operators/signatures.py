@@ -66,7 +66,7 @@ def sign_texts(
     Returns ``id_cols + carry_cols + [min_hashes]``.
     """
     cols = list(dict.fromkeys([*id_cols, *carry_cols]))
-    toks = df.select(*cols, tokens(F.col(text_col)).alias("_tokens"))
+    toks = spread(df).select(*cols, tokens(F.col(text_col)).alias("_tokens"))
     if method == "arrays":
         hashed = toks.select(
             *cols, F.transform(shingles(F.col("_tokens"), k), shingle_hash).alias("_xs")
@@ -81,6 +81,22 @@ def sign_texts(
     return hashed.groupBy(*cols).agg(_signature(mins))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when they arrive in fewer partitions than cores.
+
+    A corpus stored as one large row group is read by one task; signing is
+    CPU-bound, so such input is redistributed once before the shingles are
+    cut.  Input that is already split (many files or row groups) is left as
+    it is.  Streaming micro-batches are left as they are too.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def _affine(a: int, b: int):
     """One-argument lambda applying ``h(x) = a*x + b`` (for higher-order functions)."""
     return lambda x: affine_hash(x, a, b)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nearbands.operators.index import postings
 from nearbands.operators.manifests import validate_builds
-from nearbands.plans.build import live_build_id, sign_build_rows
+from nearbands.plans.build import sign_build_rows
 from nearbands.plans.params import M, SERVED_BUILD
 from nearbands.plans.store import IndexStore, store_for
 from nearbands.sources.requests import ACCEPTED

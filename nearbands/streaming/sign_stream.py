@@ -10,7 +10,6 @@ current after every batch without rewriting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearbands.operators.index import merge_postings, postings
 from nearbands.operators.signatures import sign_texts

@@ -48,3 +48,26 @@ def test_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     want = {n: c for n, c in _union_find([e for e in edges if e[0] != e[1]]).items()}
     assert got == want
+
+
+def test_build_and_search_api(spark, scratch_dir):
+    from nearbands.functions import HashFamily
+    from nearbands.plans.api import build_index, neighbors_of
+
+    fam = HashFamily(((2071955389, 2001064405), (1676222421, 533677769), (689677823, 144697795),
+                      (12345, 678), (99991, 7), (31337, 4242)))
+    # Documents made up for the test: two near copies, one exact copy under another key, one unrelated.
+    docs = spark.createDataFrame(
+        [("a", "the quick brown fox jumps over the lazy dog"),
+         ("b", "the quick brown fox jumps over the lazy cat"),
+         ("c", "the quick brown fox jumps over the lazy dog"),
+         ("d", "completely different words live here today")],
+        "key string, text string",
+    )
+    store = IndexStore(spark, f"{scratch_dir}/api")
+    build_index(store, docs, fam, k=2, m=3)
+    got = {(r.key, r.neighbor): r.score for r in neighbors_of(spark, store, ["a", "zz"]).collect()}
+    assert got[("a", "c")] == 4
+    assert all(key == "a" for key, _ in got)
+    nested = {r.key: r.json for r in neighbors_of(spark, store, ["d"], nested=True).collect()}
+    assert list(nested) == ["d"]
