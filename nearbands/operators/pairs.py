@@ -14,12 +14,59 @@ from nearbands.functions.bands import band_array
 from nearbands.plans.store import ensure_checkpoint_dir
 
 
+def class_pairs(classes: DataFrame, m: int) -> DataFrame:
+    """Pairs of distinct classes ``ca < cb`` whose signatures share a band.
+
+    ``classes`` has one row per class: ``cls`` (any orderable key) and
+    ``sig``.  The self-join on band runs over classes, not documents, so a
+    group of identical documents enters it once.
+    """
+    bands = classes.select("cls", F.explode(F.array_distinct(band_array(F.col("sig"), m))).alias("band"))
+    left = bands.select("band", F.col("cls").alias("ca"))
+    right = bands.select("band", F.col("cls").alias("cb"))
+    return left.join(right, "band").where(F.col("ca") < F.col("cb")).select("ca", "cb").distinct()
+
+
+def expand_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn class pairs ``ca, cb, ...`` into document pairs ``doc_a < doc_b, ...``.
+
+    ``members`` is ``cls, doc``.  Adds ``swapped``: true when the document of
+    ``cb`` is the smaller one, so direction-dependent values can be picked.
+    """
+    a = members.select(F.col("cls").alias("ca"), F.col("doc").alias("x"))
+    b = members.select(F.col("cls").alias("cb"), F.col("doc").alias("y"))
+    joined = pairs.join(a, "ca").join(b, "cb")
+    return joined.select(
+        "*",
+        F.least("x", "y").alias("doc_a"),
+        F.greatest("x", "y").alias("doc_b"),
+        (F.col("y") < F.col("x")).alias("swapped"),
+    ).drop("x", "y")
+
+
+def within_class_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``doc_a < doc_b, cls`` of documents in the same class."""
+    a = members.select("cls", F.col("doc").alias("doc_a"))
+    b = members.select("cls", F.col("doc").alias("doc_b"))
+    return a.join(b, "cls").where(F.col("doc_a") < F.col("doc_b"))
+
+
 def band_sharing_pairs(sigs: DataFrame, id_col: str, sig_col: str, m: int) -> DataFrame:
-    """Distinct pairs ``doc_a < doc_b`` that share a band (at any offsets)."""
-    bands = sigs.select(F.col(id_col).alias("doc"), F.explode(band_array(F.col(sig_col), m)).alias("band")).distinct()
-    left = bands.select("band", F.col("doc").alias("doc_a"))
-    right = bands.select("band", F.col("doc").alias("doc_b"))
-    return left.join(right, "band").where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+    """Distinct pairs ``doc_a < doc_b`` that share a band (at any offsets).
+
+    Documents with identical signatures form one class (the class key is the
+    signature itself); candidate classes are found by the band self-join over
+    classes and only then expanded into document pairs, so identical copies
+    never enter the self-join more than once.  Returns ``doc_a, doc_b, sa, sb``
+    with the two signatures.
+    """
+    docs = sigs.select(F.col(id_col).alias("doc"), F.col(sig_col).alias("cls")).where(F.size("cls") >= m)
+    classes = docs.select("cls").distinct().withColumn("sig", F.col("cls"))
+    across = expand_pairs(class_pairs(classes, m), docs).select(
+        "doc_a", "doc_b", F.col("ca").alias("sa"), F.col("cb").alias("sb")
+    )
+    within = within_class_pairs(docs).select("doc_a", "doc_b", F.col("cls").alias("sa"), F.col("cls").alias("sb"))
+    return across.unionByName(within)
 
 
 def value_set_jaccard(a: F.Column, b: F.Column) -> F.Column:
