@@ -20,19 +20,25 @@ from nearbands.functions.hashing import INT_MAX
 
 
 def sliding_bands(
-    sigs: DataFrame, key_cols: Sequence[str], sig_col: str, m: int
+    sigs: DataFrame, key_cols: Sequence[str], sig_col: str, m: int, n: int | None = None
 ) -> DataFrame:
-    """One row per signature row and offset: ``key..., offset, band``."""
+    """One row per signature row and offset: ``key..., offset, band``.
+
+    ``n`` (here and below) is the expected signature length, used to compile
+    the band expression; signatures of other lengths are still handled.
+    """
     keys = list(key_cols)
-    return sigs.select(*keys, F.posexplode(band_array(F.col(sig_col), m)).alias("offset", "band")).select(
+    return sigs.select(*keys, F.posexplode(band_array(F.col(sig_col), m, n)).alias("offset", "band")).select(
         *keys, F.col("offset").cast("int").alias("offset"), "band"
     )
 
 
-def postings(sigs: DataFrame, key_col: str, sig_col: str, m: int, scope: Sequence[str] = ()) -> DataFrame:
+def postings(
+    sigs: DataFrame, key_col: str, sig_col: str, m: int, scope: Sequence[str] = (), n: int | None = None
+) -> DataFrame:
     """Flat index ``scope..., band, key, n`` over every row of ``sigs``."""
     s = list(scope)
-    bands = sigs.select(*s, F.col(key_col).alias("key"), F.explode(band_array(F.col(sig_col), m)).alias("band"))
+    bands = sigs.select(*s, F.col(key_col).alias("key"), F.explode(band_array(F.col(sig_col), m, n)).alias("band"))
     return bands.groupBy(*s, "band", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -87,9 +93,9 @@ def hot_bands(flat: DataFrame, top: int = 100) -> DataFrame:
     )
 
 
-def index_profile(sigs: DataFrame, key_col: str, sig_col: str, m: int) -> DataFrame:
+def index_profile(sigs: DataFrame, key_col: str, sig_col: str, m: int, n: int | None = None) -> DataFrame:
     """One-row summary of the index built over ``sigs``."""
-    flat = postings(sigs, key_col, sig_col, m)
+    flat = postings(sigs, key_col, sig_col, m, n=n)
     sizes = band_sizes(flat)
     band_summary = sizes.agg(
         F.coalesce(F.sum("n_entries"), F.lit(0)).cast("bigint").alias("n_entries"),

@@ -14,14 +14,14 @@ from nearbands.functions.bands import band_array
 from nearbands.plans.store import ensure_checkpoint_dir
 
 
-def class_pairs(classes: DataFrame, m: int) -> DataFrame:
+def class_pairs(classes: DataFrame, m: int, n: int | None = None) -> DataFrame:
     """Pairs of distinct classes ``ca < cb`` whose signatures share a band.
 
     ``classes`` has one row per class: ``cls`` (any orderable key) and
     ``sig``.  The self-join on band runs over classes, not documents, so a
     group of identical documents enters it once.
     """
-    bands = classes.select("cls", F.explode(F.array_distinct(band_array(F.col("sig"), m))).alias("band"))
+    bands = classes.select("cls", F.explode(F.array_distinct(band_array(F.col("sig"), m, n))).alias("band"))
     left = bands.select("band", F.col("cls").alias("ca"))
     right = bands.select("band", F.col("cls").alias("cb"))
     return left.join(right, "band").where(F.col("ca") < F.col("cb")).select("ca", "cb").distinct()
@@ -51,7 +51,7 @@ def within_class_pairs(members: DataFrame) -> DataFrame:
     return a.join(b, "cls").where(F.col("doc_a") < F.col("doc_b"))
 
 
-def band_sharing_pairs(sigs: DataFrame, id_col: str, sig_col: str, m: int) -> DataFrame:
+def band_sharing_pairs(sigs: DataFrame, id_col: str, sig_col: str, m: int, n: int | None = None) -> DataFrame:
     """Distinct pairs ``doc_a < doc_b`` that share a band (at any offsets).
 
     Documents with identical signatures form one class (the class key is the
@@ -62,7 +62,7 @@ def band_sharing_pairs(sigs: DataFrame, id_col: str, sig_col: str, m: int) -> Da
     """
     docs = sigs.select(F.col(id_col).alias("doc"), F.col(sig_col).alias("cls")).where(F.size("cls") >= m)
     classes = docs.select("cls").distinct().withColumn("sig", F.col("cls"))
-    across = expand_pairs(class_pairs(classes, m), docs).select(
+    across = expand_pairs(class_pairs(classes, m, n), docs).select(
         "doc_a", "doc_b", F.col("ca").alias("sa"), F.col("cb").alias("sb")
     )
     within = within_class_pairs(docs).select("doc_a", "doc_b", F.col("cls").alias("sa"), F.col("cls").alias("sb"))

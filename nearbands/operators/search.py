@@ -33,12 +33,12 @@ from nearbands.functions.bands import band_array
 
 
 def query_profile(
-    sigs: DataFrame, key_col: str, sig_col: str, m: int, scope: Sequence[str] = ()
+    sigs: DataFrame, key_col: str, sig_col: str, m: int, scope: Sequence[str] = (), n: int | None = None
 ) -> DataFrame:
     """``scope..., q, band, w``: w = number of q's rows whose band set holds the band."""
     s = list(scope)
     per_row = sigs.select(
-        *s, F.col(key_col).alias("q"), F.explode(F.array_distinct(band_array(F.col(sig_col), m))).alias("band")
+        *s, F.col(key_col).alias("q"), F.explode(F.array_distinct(band_array(F.col(sig_col), m, n))).alias("band")
     )
     return per_row.groupBy(*s, "q", "band").agg(F.count(F.lit(1)).alias("w"))
 
@@ -67,12 +67,24 @@ def _fingerprint(df: DataFrame, scope: list[str], key: str, weight: str, name: s
     )
 
 
+# Largest number of keys in one band for which the direct band join is used.
+HOT_BAND_KEYS = 256
+
+
+def largest_band(flat: DataFrame, scope: Sequence[str] = ()) -> int:
+    """Most distinct keys held by one band of a flat index (one small aggregation)."""
+    row = flat.groupBy(*scope, "band").agg(F.count(F.lit(1)).alias("_keys")).agg(F.max("_keys")).collect()[0]
+    return int(row[0] or 0)
+
+
 def top_neighbors(
     qprof: DataFrame,
     flat: DataFrame,
     k: int,
     exclude_self: bool = True,
     scope: Sequence[str] = (),
+    collapse: bool | None = None,
+    hot_band_keys: int = HOT_BAND_KEYS,
 ) -> DataFrame:
     """Exact top-``k`` stored keys per query key.
 
@@ -81,7 +93,27 @@ def top_neighbors(
     are ordered by score descending, then key ascending (code-point order for
     strings, numeric order for numbers).  With ``exclude_self`` a key is never
     its own neighbour.  Returns ``scope..., q, d, score, rank``.
+
+    With ``collapse=None`` the plan is chosen from the index: when no band
+    holds more than ``hot_band_keys`` keys, the direct band join costs at most
+    that many candidates per query band and is used; otherwise keys are
+    collapsed into classes of identical profiles first.
     """
+    if collapse is None:
+        collapse = largest_band(flat, scope) > hot_band_keys
+    if not collapse:
+        return top_neighbors_direct(qprof, flat, k, exclude_self, scope)
+    return top_neighbors_collapsed(qprof, flat, k, exclude_self, scope)
+
+
+def top_neighbors_collapsed(
+    qprof: DataFrame,
+    flat: DataFrame,
+    k: int,
+    exclude_self: bool = True,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """``top_neighbors`` with keys collapsed into classes of identical profiles."""
     s = list(scope)
     keep = k + 1 if exclude_self else k
     idx = flat.select(*s, "band", F.col("key").alias("d"), F.col("n").alias("c"))
@@ -124,10 +156,10 @@ def top_neighbors_direct(
     exclude_self: bool = True,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Same result as ``top_neighbors`` without class collapsing.
+    """``top_neighbors`` as one band join: cheapest when no band is hot.
 
-    Cheaper for small query sets over indexes without large groups of copies;
-    quadratic in the size of hot bands.
+    Its cost grows with the product of query rows and index keys per shared
+    band, so it is meant for indexes whose bands are all small.
     """
     s = list(scope)
     scores = collision_scores(qprof, flat, exclude_self, s)

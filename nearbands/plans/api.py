@@ -50,7 +50,7 @@ def build_index(
     version = store.begin()
     store.write_table(version, "signatures", sigs)
     written = store.spark.read.parquet(f"{version}/signatures")
-    store.write_table(version, "postings", postings(written, "key", "min_hashes", m), sort_by="band")
+    store.write_table(version, "postings", postings(written, "key", "min_hashes", m, n=family.n), sort_by="band")
     return store.commit(
         version,
         {"k": k, "n": family.n, "m": m, "param_set": family.name, "coefficients": [[a, b] for a, b in family.pairs]},
@@ -78,7 +78,7 @@ def neighbors_of(
     wanted = keys.select("key").distinct()
     sigs = store.table("signatures", version)
     qrows = sigs.join(wanted, "key", "left_semi")
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", m), store.table("postings", version), k)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", m, n=int(version.params["n"])), store.table("postings", version), k)
     if nested:
         return neighbor_lists(qrows.select("key").distinct(), ranked)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("neighbor"), "score", "rank")

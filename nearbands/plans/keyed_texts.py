@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nearbands.functions.text import sha256_hex, tokens
 from nearbands.operators.index import merge_postings, posting_lists, postings
 from nearbands.operators.signatures import sign_texts
-from nearbands.plans.params import M, TABLE_BUILD
+from nearbands.plans.params import M, TABLE_BUILD, TABLE_N
 from nearbands.plans.store import IndexStore, store_for
 from nearbands.sources.tables import ROW_FILE, ROW_INDEX, read_table, table_path
 
@@ -45,7 +45,7 @@ def build_index_from_table(spark: SparkSession, folder: str) -> DataFrame:
     version = store.begin()
     store.write_table(version, "signatures", signed)
     written = spark.read.parquet(f"{version}/signatures")
-    store.write_table(version, "postings", postings(written, "key", "min_hashes", M), sort_by="band")
+    store.write_table(version, "postings", postings(written, "key", "min_hashes", M, n=TABLE_N), sort_by="band")
     store.commit(version, TABLE_BUILD.record(family, source=table_path(folder, CORPUS)))
     return written
 
@@ -142,7 +142,7 @@ def upsert_batch(store: IndexStore, batch: DataFrame, hash_params: DataFrame) ->
     version = store.begin()
     store.write_table(version, "signatures", signatures)
     written = spark.read.parquet(f"{version}/signatures")
-    new_postings = postings(written.join(touched, "key", "left_semi"), "key", "min_hashes", M)
+    new_postings = postings(written.join(touched, "key", "left_semi"), "key", "min_hashes", M, n=TABLE_N)
     flat = new_postings if old_postings is None else old_postings.unionByName(new_postings)
     store.write_table(version, "postings", flat, sort_by="band")
     store.commit(version, TABLE_BUILD.record(family))
@@ -176,7 +176,7 @@ def append_days(store: IndexStore, rows: DataFrame, hash_params: DataFrame) -> N
     written = dated.sparkSession.read.parquet(f"{base}/signatures").join(
         signed.select("day").distinct(), "day", "left_semi"
     )
-    postings(written, "key", "min_hashes", M, scope=["day"]).write.mode("overwrite").option(
+    postings(written, "key", "min_hashes", M, scope=["day"], n=TABLE_N).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("day").parquet(f"{base}/postings")
 

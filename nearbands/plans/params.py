@@ -47,3 +47,8 @@ APPROX_K = 11
 BAND_CAP = 1000
 HOT_BANDS = 100
 NEAR_DUPLICATE_JACCARD = 0.8
+# Expected signature lengths; they let Spark compile the band expression.
+# Signatures of any other length are still banded correctly.
+TABLE_N = 20
+SERVED_N = 10
+STORED_N = 20

@@ -25,7 +25,7 @@ from nearbands.operators.search import (
     top_neighbors,
 )
 from nearbands.plans.common import quarantine, report
-from nearbands.plans.params import APPROX_K, BAND_CAP, HOT_BANDS, M, TOP_K
+from nearbands.plans.params import APPROX_K, BAND_CAP, HOT_BANDS, M, TOP_K, STORED_N
 from nearbands.plans.store import store_for
 from nearbands.sources.requests import ACCEPTED, requested_keys, search_bodies
 from nearbands.sources.tables import read_table, table_path
@@ -45,14 +45,14 @@ def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> Dat
     if current is None or current.params.get("source") != source:
         rows = signature_rows(spark, folder)
         current = store.write_index(
-            rows, postings(rows, "key", "min_hashes", M), {"m": M, "source": source}
+            rows, postings(rows, "key", "min_hashes", M, n=STORED_N), {"m": M, "source": source}
         )
     return store.table("postings", current)
 
 
 def sliding_bands_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every row's bands with their offsets: ``key, offset, band``."""
-    return sliding_bands(signature_rows(spark, folder), ["key"], "min_hashes", M)
+    return sliding_bands(signature_rows(spark, folder), ["key"], "min_hashes", M, n=STORED_N)
 
 
 def band_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def capped_band_index(spark: SparkSession, folder: str, cap: int = BAND_CAP) ->
 
 def band_index_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary: rows, keys, entries, bands, longest list, singletons, all-maximum rows."""
-    return index_profile(signature_rows(spark, folder), "key", "min_hashes", M)
+    return index_profile(signature_rows(spark, folder), "key", "min_hashes", M, n=STORED_N)
 
 
 def hot_band_report(spark: SparkSession, folder: str, top: int = HOT_BANDS) -> DataFrame:
@@ -103,7 +103,7 @@ def identical_signature_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return query_profile(signature_rows(spark, folder), "key", "min_hashes", M)
+    return query_profile(signature_rows(spark, folder), "key", "min_hashes", M, n=STORED_N)
 
 
 def rank_neighbors(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,7 @@ def search_request_keys(spark: SparkSession, folder: str) -> DataFrame:
 def query_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Band sets of the requested keys: ``key, band, n_rows``."""
     _, qrows = _requested(spark, folder)
-    return query_profile(qrows, "key", "min_hashes", M).select(
+    return query_profile(qrows, "key", "min_hashes", M, n=STORED_N).select(
         F.col("q").alias("key"), "band", F.col("w").alias("n_rows")
     )
 
@@ -172,7 +172,7 @@ def query_bands(spark: SparkSession, folder: str) -> DataFrame:
 def collision_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate of every requested key with its collision count."""
     _, qrows = _requested(spark, folder)
-    qprof = query_profile(qrows, "key", "min_hashes", M)
+    qprof = query_profile(qrows, "key", "min_hashes", M, n=STORED_N)
     scores = collision_scores(qprof, stored_index(spark, folder))
     return scores.select(F.col("q").alias("key"), F.col("d").alias("neighbor"), F.col("score").cast("bigint"))
 
@@ -190,7 +190,7 @@ def find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     the answers are joined back to the requests that asked for it.
     """
     keys, qrows = _requested(spark, folder)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M), stored_index(spark, folder), TOP_K)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), stored_index(spark, folder), TOP_K)
     return _per_request(keys, ranked)
 
 
@@ -199,7 +199,7 @@ def find_neighbors_capped(spark: SparkSession, folder: str, cap: int = BAND_CAP)
     keys, qrows = _requested(spark, folder)
     kept, dropped = cap_postings(stored_index(spark, folder), cap)
     report(spark, "search_dropped_bands", dropped)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M), kept, TOP_K)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), kept, TOP_K)
     return _per_request(keys, ranked)
 
 
@@ -207,7 +207,7 @@ def approx_find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The 11 most frequent candidates per requested key, the key itself then removed."""
     keys, qrows = _requested(spark, folder)
     top = top_neighbors(
-        query_profile(qrows, "key", "min_hashes", M), stored_index(spark, folder), APPROX_K, exclude_self=False
+        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), stored_index(spark, folder), APPROX_K, exclude_self=False
     ).where(F.col("q") != F.col("d"))
     reranked = top.withColumn(
         "rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
@@ -223,7 +223,7 @@ def local_search_response(spark: SparkSession, folder: str) -> DataFrame:
     known = keys.join(rows.select("key").distinct(), "key", "left_semi")
     distinct_known = known.select("key").distinct()
     qrows = rows.join(distinct_known, "key", "left_semi")
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M), stored_index(spark, folder), TOP_K)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), stored_index(spark, folder), TOP_K)
     lists = neighbor_lists(distinct_known, ranked)
     per_request = known.join(lists, "key").groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "neighbors"))).alias("_m")

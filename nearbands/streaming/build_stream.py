@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nearbands.operators.index import postings
 from nearbands.operators.manifests import validate_builds
 from nearbands.plans.build import sign_build_rows
-from nearbands.plans.params import M, SERVED_BUILD
+from nearbands.plans.params import M, SERVED_BUILD, SERVED_N
 from nearbands.plans.store import IndexStore, store_for
 from nearbands.sources.requests import ACCEPTED
 from nearbands.sources.tables import read_table
@@ -49,7 +49,7 @@ def start_builds(spark: SparkSession, source: DataFrame, files: DataFrame, hash_
         version = store.begin()
         store.write_table(version, "signatures", chosen.select("request_id", "key", "path", "min_hashes"))
         written = s.read.parquet(f"{version}/signatures")
-        store.write_table(version, "postings", postings(written, "key", "min_hashes", M), sort_by="band")
+        store.write_table(version, "postings", postings(written, "key", "min_hashes", M, n=SERVED_N), sort_by="band")
         store.commit(
             version,
             SERVED_BUILD.record(

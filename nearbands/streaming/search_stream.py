@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbands.operators.search import query_profile, top_neighbors
-from nearbands.plans.params import M, TOP_K
+from nearbands.plans.params import M, TOP_K, STORED_N
 from nearbands.plans.signature_table import signature_rows, stored_index
 from nearbands.plans.store import store_for
 from nearbands.sources.requests import ACCEPTED, requested_keys, search_bodies
@@ -33,7 +33,7 @@ def start_search(spark: SparkSession, source: DataFrame, rows: DataFrame, flat:
         )
         keys = requested_keys(classified)
         qrows = rows.join(keys.select("key").distinct(), "key", "left_semi")
-        ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M), flat, TOP_K)
+        ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K)
         answers = keys.select("request_id", "key").join(ranked.withColumnRenamed("q", "key"), "key").select(
             "request_id", "key", F.col("d").alias("neighbor"), "score", "rank"
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearbands.operators.index import merge_postings, postings
 from nearbands.operators.signatures import sign_texts
-from nearbands.plans.params import M, TABLE_BUILD
+from nearbands.plans.params import M, TABLE_BUILD, TABLE_N
 from nearbands.plans.store import store_for
 from nearbands.sources.tables import read_table
 from nearbands.streaming.common import run_to_end, table_stream, write_batch
@@ -28,7 +28,7 @@ def start_signing(spark: SparkSession, source: DataFrame, hash_params: DataFrame
         ).select("key", "loaded_at", "min_hashes")
         write_batch(signed, f"{base}/signatures", batch_id)
         written = batch.sparkSession.read.parquet(f"{base}/signatures/batch_id={batch_id}")
-        write_batch(postings(written, "key", "min_hashes", M), f"{base}/postings", batch_id)
+        write_batch(postings(written, "key", "min_hashes", M, n=TABLE_N), f"{base}/postings", batch_id)
 
     return (
         source.select("key", "text", "loaded_at")

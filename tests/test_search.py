@@ -96,10 +96,16 @@ def test_top_neighbors_matches_brute_force(spark):
         flat = postings(sigs, "key", "min_hashes", 3)
         qprof = query_profile(sigs, "key", "min_hashes", 3)
         want = brute_top(rows, 3, 4)
-        assert sorted(tuple(r) for r in top_neighbors(qprof, flat, 4).collect()) == want
+        for collapse in (True, False):
+            got = top_neighbors(qprof, flat, 4, collapse=collapse)
+            assert sorted(tuple(r) for r in got.collect()) == want
         assert sorted(tuple(r) for r in top_neighbors_direct(qprof, flat, 4).collect()) == want
         with_self = brute_top(rows, 3, 5, exclude_self=False)
-        assert sorted(tuple(r) for r in top_neighbors(qprof, flat, 5, exclude_self=False).collect()) == with_self
+        for collapse in (True, False):
+            got = top_neighbors(qprof, flat, 5, exclude_self=False, collapse=collapse)
+            assert sorted(tuple(r) for r in got.collect()) == with_self
+        # With a bound of one key per band the collapsed plan is chosen automatically.
+        assert sorted(tuple(r) for r in top_neighbors(qprof, flat, 4, hot_band_keys=1).collect()) == want
 
 
 def test_collision_scores_match_brute_force(spark):
