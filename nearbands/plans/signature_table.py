@@ -38,12 +38,21 @@ def signature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
-    """Flat postings of the signature table, built on first use and then read back."""
+    """Flat postings of the signature table, built on first use and then read back.
+
+    A stored version is reused only when it was built from the same files
+    with the same row count (a footer-only count), so an appended or replaced
+    table is indexed again.
+    """
     store = store_for(spark, "signature_index", folder)
-    source = table_path(folder, SIGNATURES)
+    rows = signature_rows(spark, folder)
+    source = {
+        "table": table_path(folder, SIGNATURES),
+        "files": sorted(rows.inputFiles()),
+        "rows": rows.count(),
+    }
     current = None if rebuild else store.latest()
     if current is None or current.params.get("source") != source:
-        rows = signature_rows(spark, folder)
         current = store.write_index(
             rows, postings(rows, "key", "min_hashes", M, n=STORED_N), {"m": M, "source": source}
         )
@@ -74,7 +83,7 @@ def capped_band_index(spark: SparkSession, folder: str, cap: int = BAND_CAP) ->
     kept, dropped = cap_postings(stored_index(spark, folder), cap)
     store = store_for(spark, "capped_signature_index", folder)
     version = store.write_index(
-        rows, kept, {"m": M, "cap": cap, "source": table_path(folder, SIGNATURES)},
+        rows, kept, {"m": M, "cap": cap, "source": {"table": table_path(folder, SIGNATURES)}},
         extra={"dropped_bands": dropped},
     )
     report(spark, "dropped_bands", store.table("dropped_bands", version))
