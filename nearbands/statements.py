@@ -1,4 +1,4 @@
-"""Reference statements in DuckDB SQL that state what some jobs return.
+"""DuckDB statements that state what some jobs return.
 
 Each statement lives in ``nearbands/plans/sql/<name>.sql`` beside the job
 modules, reads the input tables as views named after them, and returns the
