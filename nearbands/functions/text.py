@@ -54,9 +54,13 @@ def shingle_hash(s: Column | str) -> Column:
     return java_string_hash(s).bitwiseAND(F.lit(SHINGLE_HASH_MASK))
 
 
-def shingle_hashes(text: Column | str, k: int) -> Column:
-    """Array of shingle hashes of a text, one per position (repeats kept)."""
-    return F.transform(shingles(tokens(text), k), shingle_hash)
+def shingle_hashes(toks: Column | str, k: int) -> Column:
+    """Array of shingle hashes of a token array, one per position (repeats kept).
+
+    Takes tokens, not text: split the text in a projection of its own first
+    (see ``tokens``), otherwise the split is evaluated again for every shingle.
+    """
+    return F.transform(shingles(_col(toks), k), shingle_hash)
 
 
 def sha256_hex(text: Column | str) -> Column:
