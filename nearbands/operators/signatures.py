@@ -113,4 +113,4 @@ def sign_integer_sets(
     """
     x = wrap32(F.col(item_col).cast("bigint"))
     mins = [F.min(h) for h in family.hashes(x)]
-    return df.groupBy(*group_cols).agg(_signature(mins))
+    return spread(df).groupBy(*group_cols).agg(_signature(mins))
