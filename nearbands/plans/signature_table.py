@@ -19,7 +19,9 @@ from nearbands.operators.index import (
     sliding_bands,
 )
 from nearbands.operators.search import (
+    HOT_BAND_KEYS,
     collision_scores,
+    largest_band,
     neighbor_lists,
     query_profile,
     top_neighbors,
@@ -37,12 +39,13 @@ def signature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SIGNATURES).select("key", "min_hashes")
 
 
-def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
-    """Flat postings of the signature table, built on first use and then read back.
+def stored_index_version(spark: SparkSession, folder: str, rebuild: bool = False):
+    """The stored index of the signature table, built on first use.
 
     A stored version is reused only when it was built from the same files
     with the same row count (a footer-only count), so an appended or replaced
-    table is indexed again.
+    table is indexed again.  The parameters record ``largest_band``, the most
+    keys held by one band, which searches use to choose their plan.
     """
     store = store_for(spark, "signature_index", folder)
     rows = signature_rows(spark, folder)
@@ -52,11 +55,28 @@ def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> Dat
         "rows": rows.count(),
     }
     current = None if rebuild else store.latest()
-    if current is None or current.params.get("source") != source:
-        current = store.write_index(
-            rows, postings(rows, "key", "min_hashes", M, n=STORED_N), {"m": M, "source": source}
-        )
-    return store.table("postings", current)
+    if current is None or current.params.get("source") != source or "largest_band" not in current.params:
+        version = store.begin()
+        store.write_table(version, "signatures", rows)
+        store.write_table(version, "postings", postings(rows, "key", "min_hashes", M, n=STORED_N), sort_by="band")
+        largest = largest_band(spark.read.parquet(f"{version}/postings"))
+        current = store.commit(version, {"m": M, "source": source, "largest_band": largest})
+    return store, current
+
+
+def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
+    """Flat postings of the signature table, built on first use and then read back."""
+    store, version = stored_index_version(spark, folder, rebuild)
+    return store.table("postings", version)
+
+
+def _indexed(spark: SparkSession, folder: str, cap: int | None = None) -> tuple[DataFrame, bool]:
+    """The stored flat index and whether searching it needs class collapsing."""
+    store, version = stored_index_version(spark, folder)
+    largest = int(version.params["largest_band"])
+    if cap is not None:
+        largest = min(largest, cap)
+    return store.table("postings", version), largest > HOT_BAND_KEYS
 
 
 def sliding_bands_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,13 +137,15 @@ def _all_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top-10 neighbours of every stored key: ``key, neighbor, score, rank``."""
-    ranked = top_neighbors(_all_key_profiles(spark, folder), stored_index(spark, folder), TOP_K)
+    flat, collapse = _indexed(spark, folder)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, collapse=collapse)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("neighbor"), "score", "rank")
 
 
 def neighbor_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     """One nested ranked list per stored key, with its JSON rendering."""
-    ranked = top_neighbors(_all_key_profiles(spark, folder), stored_index(spark, folder), TOP_K)
+    flat, collapse = _indexed(spark, folder)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, collapse=collapse)
     keys = signature_rows(spark, folder).select("key").distinct()
     return neighbor_lists(keys, ranked)
 
@@ -133,7 +155,8 @@ def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
     Counts are exact; among equal counts the smaller key comes first.
     """
-    ranked = top_neighbors(_all_key_profiles(spark, folder), stored_index(spark, folder), APPROX_K, exclude_self=False)
+    flat, collapse = _indexed(spark, folder)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False, collapse=collapse)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("candidate"), F.col("score").alias("count"))
 
 
@@ -199,24 +222,27 @@ def find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     the answers are joined back to the requests that asked for it.
     """
     keys, qrows = _requested(spark, folder)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), stored_index(spark, folder), TOP_K)
+    flat, collapse = _indexed(spark, folder)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K, collapse=collapse)
     return _per_request(keys, ranked)
 
 
 def find_neighbors_capped(spark: SparkSession, folder: str, cap: int = BAND_CAP) -> DataFrame:
     """``find_neighbors`` over the index without bands of more than ``cap`` entries."""
     keys, qrows = _requested(spark, folder)
-    kept, dropped = cap_postings(stored_index(spark, folder), cap)
+    flat, collapse = _indexed(spark, folder, cap)
+    kept, dropped = cap_postings(flat, cap)
     report(spark, "search_dropped_bands", dropped)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), kept, TOP_K)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), kept, TOP_K, collapse=collapse)
     return _per_request(keys, ranked)
 
 
 def approx_find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The 11 most frequent candidates per requested key, the key itself then removed."""
     keys, qrows = _requested(spark, folder)
+    flat, collapse = _indexed(spark, folder)
     top = top_neighbors(
-        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), stored_index(spark, folder), APPROX_K, exclude_self=False
+        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, APPROX_K, exclude_self=False, collapse=collapse
     ).where(F.col("q") != F.col("d"))
     reranked = top.withColumn(
         "rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
@@ -232,7 +258,8 @@ def local_search_response(spark: SparkSession, folder: str) -> DataFrame:
     known = keys.join(rows.select("key").distinct(), "key", "left_semi")
     distinct_known = known.select("key").distinct()
     qrows = rows.join(distinct_known, "key", "left_semi")
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), stored_index(spark, folder), TOP_K)
+    flat, collapse = _indexed(spark, folder)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K, collapse=collapse)
     lists = neighbor_lists(distinct_known, ranked)
     per_request = known.join(lists, "key").groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "neighbors"))).alias("_m")
