@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearbands.llm.exact_dedup import exact_duplicates
 from nearbands.llm.quality_rules import quality_rules
+from nearbands.llm.substring_dedup import remove_repeated_passages
+from nearbands.llm.suffix_dedup import remove_repeated_strings
 from nearbands.sources.tables import read_table
 
 
@@ -18,3 +21,15 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict for every document; texts labelled good are the trusted ones."""
     trusted = read_table(spark, folder, "labels").where("quality = 1")
     return quality_rules(read_table(spark, folder, "documents"), trusted)
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages of 35 words that occur twice or more."""
+    found = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 400 bytes that occur twice or more."""
+    found = remove_repeated_strings(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
