@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearbands.llm.byte_bpe import decode_ids, encode_texts
 from nearbands.llm.exact_dedup import exact_duplicates
+from nearbands.llm.license_scan import scan_licenses
+from nearbands.llm.packing import pack_documents
 from nearbands.llm.quality_rules import quality_rules
 from nearbands.llm.substring_dedup import remove_repeated_passages
 from nearbands.llm.suffix_dedup import remove_repeated_strings
@@ -33,3 +38,26 @@ def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the strings of 400 bytes that occur twice or more."""
     found = remove_repeated_strings(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or granted in every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def pack_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in sequences of 2048."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, folder, "documents"), path, with_ids=False)
+
+
+def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(read_table(spark, folder, "documents"), path)
+    return decode_ids(encoded, path).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
