@@ -4,7 +4,8 @@ A text is cut into blocks of a fixed number of bytes.  The distinct blocks are
 sorted and numbered, so equal blocks, and only they, share an integer name.
 Then adjacent names are paired and the distinct pairs are numbered in the same
 way, until one name is left for each document.  Unlike a digest this identity
-cannot collide, and no text travels as one value.
+cannot collide.  A text whose length and 64-bit hash no other text has is known
+to be alone and needs no name.
 """
 
 from __future__ import annotations
@@ -38,17 +39,13 @@ def named(distinct_keys: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def text_identities(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, text_sha256, n_blocks, name``.
+def text_identities(texts: DataFrame, block_bytes: int = 4096) -> DataFrame:
+    """Name the texts of ``doc_id, text, text_sha256``; returns ``doc_id, text_sha256, n_blocks, name``.
 
-    Rows have equal texts (after white-space normalisation) exactly when their
-    ``n_blocks`` and ``name`` are equal.  Only ``doc_id`` and ``text`` are read.
+    Rows have equal texts exactly when their ``n_blocks`` and ``name`` are equal.
     """
-    raw = docs.select("doc_id", normalised().alias("text")).select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.col("text").cast("binary").alias("bytes"),
+    raw = texts.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text_sha256", F.col("text").cast("binary").alias("bytes")
     )
     n_blocks = F.greatest(F.ceil(F.octet_length("bytes") / block_bytes), F.lit(1)).cast("int")
     cut = F.transform(
@@ -105,14 +102,30 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     has none.  Rows that repeat a ``doc_id`` and its text are all marked alike.
     An empty table gives an empty result; other columns are ignored.
     """
-    rows = text_identities(docs, block_bytes)
+    texts = docs.select("doc_id", normalised().alias("text")).select(
+        "doc_id", "text", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("hash")
+    )
+    digests = written(texts.select("doc_id", "n_bytes", "hash", F.sha2("text", 256).alias("text_sha256")), "digests")
+    alike = ["n_bytes", "hash"]
+    shared = digests.groupBy(*alike).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*alike)
+    rows = text_identities(
+        texts.join(shared, alike, "left_semi").withColumn("text_sha256", F.sha2("text", 256)), block_bytes
+    )
     groups = rows.groupBy("n_blocks", "name").agg(
         F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
-    return rows.join(groups, ["n_blocks", "name"]).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256",
+    alone = digests.join(shared, alike, "left_anti").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
+    )
+    return (
+        rows.join(groups, ["n_blocks", "name"])
+        .select("doc_id", "keep_id", "group_size", "text_sha256")
+        .unionByName(alone)
+        .select(
+            "doc_id",
+            "keep_id",
+            "group_size",
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            "text_sha256",
+        )
     )
