@@ -9,6 +9,8 @@ ever contain scores far below zero and is rejected.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ BUCKETS = 1 << 14
 SMOOTHING = 1.0
 #: Documents whose mean log ratio is lower are rejected.
 MIN_LOG_RATIO = -0.1
+#: Trusted texts that the target is counted from: this many at most, drawn by a hash of their id.
+TRUSTED_TEXTS = 20_000
 #: Words in a window whose repetition counts.
 WINDOW = 8  # hashed as two, four and eight words
 
@@ -38,42 +42,38 @@ def bucket(hash_: Column) -> Column:
     return F.pmod(hash_, F.lit(BUCKETS)).cast("int")
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, trusted_texts: int = TRUSTED_TEXTS) -> list[float]:
     """The weight of each bucket, from all n-grams of ``docs``.
 
-    Texts whose ``doc_id`` is in ``trusted_ids`` make up the target.  Without
-    trusted n-grams all weights are zero.
+    Texts whose ``doc_id`` is in ``trusted_ids`` make up the target, up to
+    ``trusted_texts`` of them; so many ids can be sent to every task and no
+    text is shuffled.  Without trusted n-grams all weights are zero.
     """
-    trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-
-    def counted(rows: DataFrame) -> DataFrame:
-        hashes = F.transform(word_array(text_or_empty()), lambda w: F.xxhash64(w))
-        return (
-            rows.select(hashes.alias("words"))
-            .select("words", joined_hashes("words", 1).alias("pairs"))
-            .select(F.explode(F.concat("words", "pairs")).alias("hash"))
-            .groupBy(bucket(F.col("hash")).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-
-    both = (
-        counted(docs).withColumn("target", F.lit(False))
-        .unionByName(counted(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
-                     .withColumn("target", F.lit(True)))
+    trusted = (
+        trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_texts)
+        .withColumn("trusted", F.lit(1))
+    )
+    hashes = F.transform(word_array(text_or_empty()), lambda w: F.xxhash64(w))
+    counts = (
+        docs.select("doc_id", hashes.alias("words"))
+        .join(F.broadcast(trusted), "doc_id", "left")
+        .select("trusted", "words", joined_hashes("words", 1).alias("pairs"))
+        .select("trusted", F.explode(F.concat("words", "pairs")).alias("hash"))
+        .groupBy(bucket(F.col("hash")).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target"))
+        .collect()  # at most one row for each bucket
     )
-    counts = {False: [SMOOTHING] * BUCKETS, True: [SMOOTHING] * BUCKETS}
-    seen = {False: 0, True: 0}
-    for row in both.collect():  # at most two rows for each bucket
-        counts[row.target][row.bucket] += row.n
-        seen[row.target] += row.n
-    if not seen[True]:
+    if not any(row.target for row in counts):
         return [0.0] * BUCKETS
-    return _log_quotients(counts[True], counts[False])
+    corpus, target = [SMOOTHING] * BUCKETS, [SMOOTHING] * BUCKETS
+    for row in counts:
+        corpus[row.bucket] += row.corpus
+        target[row.bucket] += row.target
+    return _log_quotients(target, corpus)
 
 
 def _log_quotients(target: list[float], corpus: list[float]) -> list[float]:
-    from math import log
-
     t, c = sum(target), sum(corpus)
     return [log(x / t) - log(y / c) for x, y in zip(target, corpus)]
 
