@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearbands.llm.byte_bpe import decode_ids, encode_texts
 from nearbands.llm.exact_dedup import exact_duplicates
 from nearbands.llm.license_scan import scan_licenses
+from nearbands.llm.near_dedup import near_duplicates
 from nearbands.llm.packing import pack_documents
 from nearbands.llm.quality_rules import quality_rules
 from nearbands.llm.substring_dedup import remove_repeated_passages
@@ -61,3 +62,8 @@ def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their shingles of three words."""
+    return near_duplicates(read_table(spark, folder, "documents"), k=3, percent=85)
