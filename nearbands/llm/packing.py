@@ -9,6 +9,8 @@ padding, so no task needs to see all pieces.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +26,7 @@ END_ID = 1
 #: Documents whose pieces are packed together.
 GROUP_DOCUMENTS = 10_000
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 
 
 class Capacities:
@@ -77,32 +79,56 @@ def best_fit_decreasing(lengths: list[int], window: int) -> tuple[list[int], lis
     return at, offset
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Ids of texts by a tokenizer that drops white space and never merges across it.
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer, {}
+    Words are therefore looked up one by one.  For a new word of plain letters
+    and signs, which lower case alone normalises, only the BPE model is asked;
+    any other new word goes through the whole tokenizer.
+    """
 
+    _PLAIN = re.compile(r"[!-~\u00C0-\u00FF]+")
+    #: The tokenizer's division of a word, for lower-case plain words.
+    _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: The symbols that stand for the UTF-8 bytes of a letter beyond ASCII.
+        self.symbols = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _new_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not self._PLAIN.fullmatch(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join([self.parts.get(p) or self._new_part(p) for p in self._PARTS.findall(text.lower())])
+
+    def _new_part(self, part: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(part.translate(self.symbols))]
+        self.parts[part] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def ids(self, text: bytes) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        known, words = self.words, text.split()
+        if len(known) > KNOWN_WORDS or len(self.parts) > KNOWN_WORDS:
+            known.clear()
+            self.parts.clear()
+        for word in words:
+            if word not in known:
+                known[word] = self._new_word(word)
+        return b"".join([known[w] for w in words])
 
-def _ids(texts: list[bytes], definition: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never merges across it, so words are
-    looked up one by one and only unknown ones are encoded.
-    """
-    tokenizer, known = _tokenizer(definition)
-    for text in texts:
-        words = text.split()
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
-        yield b"".join([known[w] for w in words])
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
@@ -117,12 +143,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) ->
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(definition.value)
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.slice(begin, 500)
                 row, start, total, cut = [], [], [], []
-                for i, ids in enumerate(_ids([t or b"" for t in part.column("text").to_pylist()], definition.value)):
-                    ids += end
+                for i, text in enumerate(part.column("text").to_pylist()):
+                    ids = encoder.ids(text or b"") + end
                     for a in range(0, len(ids), 4 * window):
                         row.append(i)
                         start.append(a // 4)
