@@ -34,13 +34,20 @@ class RunIndex:
     def _suffix_order(self) -> np.ndarray:
         """Suffixes in sorted order, by prefix doubling over those still tied."""
         n = len(self.symbols)
-        order = np.argsort(self.symbols, kind="stable")
+        bits = int(self.symbols.max()).bit_length()
+        depth = 63 // bits
+        # The first sort is by as many symbols as fit into one integer.
+        padded = np.concatenate((self.symbols, np.zeros(depth, np.int64)))
+        first = np.zeros(n, np.int64)
+        for k in range(depth):
+            first = first << bits | padded[k : k + n]
+        order = np.argsort(first)
         rank = np.empty(n, np.int64)
-        rank[order] = _group_starts(self.symbols[order])
-        depth, tied = 1, order
+        rank[order] = _group_starts(first[order])
+        tied = order.copy()
         while len(tied):
             keys = rank[tied] << 32 | rank[np.minimum(tied + depth, n - 1)]
-            by_key = np.argsort(keys, kind="stable")
+            by_key = np.argsort(keys)
             tied, keys = tied[by_key], keys[by_key]
             old = _group_starts(keys >> 32)
             new = _group_starts(keys)
@@ -50,35 +57,40 @@ class RunIndex:
         order[rank] = np.arange(n)
         return order
 
+    def _agree(self, a: np.ndarray, b: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Whether the suffixes at ``a`` and ``b`` have the first ``length`` symbols in common, by prefix hashes."""
+        sums, far, near = self._sums, np.maximum(a, b), np.minimum(a, b)
+        fits = far + length < len(sums)
+        length = np.where(fits, length, 0)
+        return fits & ((sums[near + length] - sums[near]) * powers_at(far - near) == sums[far + length] - sums[far])
+
     def _agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common prefix of the suffixes at ``a`` and ``b``, by search over prefix hashes."""
-        sums, n = self._sums, len(self.symbols)
+        """Length of the common prefix of the suffixes at ``a`` and ``b``."""
         low = np.zeros(len(a), np.int64)
         step = 1 << int(self.lengths.max()).bit_length()
-        far, near = np.maximum(a, b), np.minimum(a, b)
-        shift = powers_at(far - near)
         while step:
-            to = low + step
-            fits = far + to <= n
-            to = np.where(fits, to, 0)
-            same = fits & ((sums[near + to] - sums[near]) * shift == sums[far + to] - sums[far])
-            low = np.where(same, low + step, low)
+            low += np.where(self._agree(a, b, low + step), step, 0)
             step >>= 1
         return low
 
-    def _statistics(self, samples: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    def _statistics(self, samples: np.ndarray, neighbours: np.ndarray, least: int) -> np.ndarray:
         reach = np.zeros(len(self.symbols), np.int64)
+        long_enough = self._agree(samples, neighbours, least)
+        samples, neighbours = samples[long_enough], neighbours[long_enough]
         reach[samples] = samples + self._agreement(samples, neighbours)
         places = np.arange(len(reach))
         return np.maximum(np.maximum.accumulate(reach) - places, 0)
 
-    def longest_matches(self) -> np.ndarray:
-        """For every position, the length of the longest string from there that occurs again anywhere."""
+    def longest_matches(self, least: int = 1) -> np.ndarray:
+        """For every position, the length of the longest string from there that occurs again anywhere.
+
+        Lengths under ``least`` are not exact: samples that agree on less are passed over.
+        """
         self._sums = prefix_sums(mixed(self.symbols.astype(np.uint64)))
         starts, ends = self.run_starts[1:], self.run_ends[:-1]
         return np.maximum(
-            self._statistics(self.order[starts], self.order[starts - 1]),
-            self._statistics(self.order[ends], self.order[ends + 1]),
+            self._statistics(self.order[starts], self.order[starts - 1], least),
+            self._statistics(self.order[ends], self.order[ends + 1], least),
         )
 
 

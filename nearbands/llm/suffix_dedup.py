@@ -24,7 +24,6 @@ from nearbands.llm.hashes import PIECE, byte_values, is_in, repeated_among, uniq
 from nearbands.llm.run_index import RunIndex
 from nearbands.llm.substring_dedup import covered
 
-GRAM = 20
 #: Windows that share one hash and are still indexed together.
 INDEXED_WINDOWS = 400_000
 #: Text of one index; more segments of a bucket go into further ones.
@@ -53,14 +52,15 @@ class Segments:
 
     def __init__(self, texts: list[bytes], width: int):
         self.joined, self.width = b"".join(texts), width
+        gram = width // 3  # long enough that common lines are no grams of their own
         lengths = np.array([len(t) for t in texts], np.int64)
         self.ends = np.cumsum(lengths)
         starts, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for begin in range(0, len(self.joined) - width + 1, PIECE):
-            grams = windows_hashed(byte_values(self.joined[begin : begin + PIECE + width - 1]), GRAM)
+            grams = windows_hashed(byte_values(self.joined[begin : begin + PIECE + width - 1]), gram)
             # The place in the low bits tells equal grams apart; the first one counts.
             placed = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-            least = sliding_minima(placed, width - GRAM + 1)
+            least = sliding_minima(placed, width - gram + 1)
             change = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
             starts.append(change + begin)
             values.append(least[change])
@@ -101,7 +101,7 @@ def repeated_windows(segments: dict[bytes, bool], width: int) -> dict[bytes, np.
     found = {s: np.ones(len(s) - width + 1, bool) for s, again in segments.items() if again}
     if len(found) < len(segments):
         index = RunIndex(list(segments))
-        longest = index.longest_matches()
+        longest = index.longest_matches(least=width)
         for segment, begin in zip(segments, index.begins):
             if segment not in found:
                 found[segment] = longest[begin : begin + len(segment) - width + 1] >= width
