@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from nearbands.llm.byte_bpe import decode_ids, encode_texts
 from nearbands.llm.exact_dedup import exact_duplicates
 from nearbands.llm.license_scan import scan_licenses
+from nearbands.llm.line_quality import score_quality
+from nearbands.llm.main_text import extract_main_text
 from nearbands.llm.near_dedup import near_duplicates
 from nearbands.llm.packing import pack_documents
 from nearbands.llm.quality_rules import quality_rules
@@ -67,3 +69,17 @@ def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None =
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their shingles of three words."""
     return near_duplicates(read_table(spark, folder, "documents"), k=3, percent=85)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return score_quality(read_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+    )

@@ -4,8 +4,8 @@ One hash of each word shingle falls into one of 256 bins, which keep their
 smallest value; an empty bin takes that of the first filled bin in an order of
 its own.  Bands of eight bins are bucket keys.  In a bucket every text is
 compared with one centre only, so candidates form a star and their number
-follows the number of texts; those that do not match it form a new star among
-themselves until none is left.  Texts with equal shingle sets enter once.
+follows the number of texts; those that do not match it form a second star among
+themselves.  Texts with equal shingle sets enter once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from nearbands.llm.tables import written
 from nearbands.operators.pairs import connected_components
 
 BINS, ROWS = 256, 8
+#: Stars that a bucket forms, one after the other.  Two texts that are alike enough
+#: meet in nine of the 32 buckets on average, each time with another centre.
+STARS = 2
 #: For each bin, the order in which it looks for a filled one.
 _ORDER = np.argsort(mixed(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -134,7 +137,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         rows.join(open_.select("row").distinct(), "row", "left_semi").select("row", "text"), "candidate-texts"
     )
     links = []
-    while not open_.isEmpty():
+    for _ in range(STARS):
         # Sets whose sizes differ too much cannot be alike enough.
         small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
         others = open_.where("row != centre.row").withColumn("possible", 100 * small >= percent * large)

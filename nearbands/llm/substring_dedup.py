@@ -73,14 +73,17 @@ def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, carry: list[str] = ()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 35, carry: list[str] = (), keep_layout: bool = False
+) -> DataFrame:
     """Remove each word that lies in a passage of ``window`` words found twice or more.
 
     Words are runs of characters other than ASCII white space; passages stay
     within one document and are judged on the input, so every copy goes.
     Returns ``doc_id, text, n_words, n_removed`` for every row of ``docs``,
-    where ``text`` has the words that stay, joined by one space.  A null or
-    empty text has no words.  Repeated rows are copies of each other.
+    where ``text`` has the words that stay, joined by one space; with
+    ``keep_layout`` a text that loses nothing stays as it is.  A null or empty
+    text has no words.  Repeated rows are copies of each other.
     """
 
     def ask(texts, n_buckets):
@@ -128,8 +131,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, carry: list[str]
         kept, removed = [], []
         for i, text in enumerate(texts):
             own = gone[group.first[i] : group.first[i + 1]]
-            words = text.split()
             removed.append(int(own.sum()))
+            if keep_layout and not removed[-1]:
+                kept.append(text)
+                continue
+            words = text.split()
             kept.append(b" ".join(words if not removed[-1] else [words[k] for k in np.flatnonzero(~own)]))
         return {
             "text": pa.array(kept, pa.binary()).cast(pa.string()),
