@@ -25,7 +25,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     weights = log_ratios(docs, read_table(spark, folder, "labels").where("quality = 1"))
     # The columns travel as one struct, so their names cannot clash with the statistics.
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
-    return judged(rows, weights).where("kept").select("document.*")
+    # A filter on the verdict would be pushed below the statistics and repeat their
+    # nested expressions, so the verdict is stored first.
+    verdicts = written(judged(rows, weights).select("document", "kept"), "verdicts")
+    return verdicts.where("kept").select("document.*")
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
