@@ -18,8 +18,9 @@ from nearbands.llm.tables import SPACE, text_or_empty
 
 #: Buckets of the two multinomials; this bounds the weights that every task gets.
 BUCKETS = 1 << 14
-#: Pseudo-count of each bucket, in n-grams.
-SMOOTHING = 1.0
+#: N-grams, dealt like those of the corpus, that are added to the trusted ones; with
+#: few trusted texts the two multinomials are then nearly the same.
+PRIOR = float(BUCKETS)
 #: Documents whose mean log ratio is lower are rejected.
 MIN_LOG_RATIO = -0.1
 #: Trusted texts that the target is counted from: this many at most, drawn by a hash of their id.
@@ -66,16 +67,12 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, trusted_texts: int = TRU
     )
     if not any(row.target for row in counts):
         return [0.0] * BUCKETS
-    corpus, target = [SMOOTHING] * BUCKETS, [SMOOTHING] * BUCKETS
+    total, trusted_total = sum(row.corpus for row in counts), sum(row.target for row in counts)
+    weights = [0.0] * BUCKETS
     for row in counts:
-        corpus[row.bucket] += row.corpus
-        target[row.bucket] += row.target
-    return _log_quotients(target, corpus)
-
-
-def _log_quotients(target: list[float], corpus: list[float]) -> list[float]:
-    t, c = sum(target), sum(corpus)
-    return [log(x / t) - log(y / c) for x, y in zip(target, corpus)]
+        share = row.corpus / total
+        weights[row.bucket] = log((row.target + PRIOR * share) / (trusted_total + PRIOR)) - log(share)
+    return weights
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class RunIndex:
     def _suffix_order(self) -> np.ndarray:
         """Suffixes in sorted order, by prefix doubling over those still tied."""
         n = len(self.symbols)
-        bits = int(self.symbols.max()).bit_length()
+        bits = max(int(self.symbols.max()).bit_length(), 1)
         depth = 63 // bits
         # The first sort is by as many symbols as fit into one integer.
         padded = np.concatenate((self.symbols, np.zeros(depth, np.int64)))
