@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Labelled texts that the model is fitted on: at most this many, drawn by a hash of their id.
 TRAINING_TEXTS = 3000
 #: Longer texts are fitted in sequences of so many lines.
-SEQUENCE = 64
+SEQUENCE = 16
 _UPPER = bytes(range(65, 91))
 _SIGNS = b"#*$%&|<>!{}[]=_~^\\/@+"
 _DIGITS = b"0123456789"
