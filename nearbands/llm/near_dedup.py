@@ -4,8 +4,9 @@ One hash of each word shingle falls into one of 256 bins, which keep their
 smallest value; an empty bin takes that of the first filled bin in an order of
 its own.  Bands of eight bins are bucket keys.  In a bucket every text is
 compared with one centre only, so candidates form a star and their number
-follows the number of texts; those that do not match it form a second star among
-themselves.  Texts with equal shingle sets enter once.
+follows the number of texts.  Buckets whose texts are not in one group after
+that form more stars around centres drawn by a hash, in which only texts of
+different groups are compared.  Texts with equal shingle sets enter once.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from nearbands.llm.tables import written
 from nearbands.operators.pairs import connected_components
 
 BINS, ROWS = 256, 8
-#: Stars that a bucket forms, one after the other.  Two texts that are alike enough
-#: meet in nine of the 32 buckets on average, each time with another centre.
-STARS = 2
+#: Further stars of a bucket that holds several groups.  Two texts that are alike
+#: enough meet in nine of the 32 buckets on average, each time with other centres.
+MORE_STARS = 3
 #: For each bin, the order in which it looks for a filled one.
 _ORDER = np.argsort(mixed(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -125,36 +126,43 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         "row", "n_shingles", F.explode("bands").alias("key")
     )
 
-    def shared(members: DataFrame) -> DataFrame:
-        """Members of buckets of two or more, with the centre of the bucket."""
-        centres = members.groupBy("key").agg(
-            F.min(F.struct("row", "n_shingles")).alias("centre"), F.count(F.lit(1)).alias("n")
-        ).where("n > 1").drop("n")
-        return members.join(centres, "key").select("key", "row", "n_shingles", "centre")
-
-    open_ = written(shared(keyed), "buckets")
+    # The first star of a bucket of two or more: its centre is the smallest row.
+    centres = keyed.groupBy("key").agg(
+        F.min(F.struct("row", "n_shingles")).alias("centre"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1").drop("n")
+    buckets = written(keyed.join(centres, "key"), "buckets")
     texts = written(
-        rows.join(open_.select("row").distinct(), "row", "left_semi").select("row", "text"), "candidate-texts"
+        rows.join(buckets.select("row").distinct(), "row", "left_semi").select("row", "text"), "candidate-texts"
     )
-    links = []
-    for _ in range(STARS):
+
+    def links(stars: DataFrame) -> DataFrame:
+        """Confirmed links between the ``row`` and ``centre`` of stars."""
         # Sets whose sizes differ too much cannot be alike enough.
         small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-        others = open_.where("row != centre.row").withColumn("possible", 100 * small >= percent * large)
-        pairs = others.where("possible").select(F.col("centre.row").alias("centre"), F.col("row").alias("member")).distinct()
+        pairs = stars.where((F.col("row") != F.col("centre.row")) & (100 * small >= percent * large)).select(
+            F.least("row", "centre.row").alias("centre"), F.greatest("row", "centre.row").alias("member")
+        ).distinct()
         both = pairs.join(texts.toDF("member", "member_text"), "member").join(texts.toDF("centre", "centre_text"), "centre")
-        links.append(written(_compared(both, k, percent).where("linked").drop("linked"), "links"))
-        matched = links[-1].select(F.col("member").alias("row"), F.col("centre").alias("matched"))
-        left = others.join(matched, (others.row == matched.row) & (F.col("centre.row") == F.col("matched")), "left_anti")
-        open_ = written(shared(left.select("key", "row", "n_shingles")), "buckets")
+        return written(_compared(both, k, percent).where("linked").drop("linked"), "links")
+
+    first = links(buckets)
+    groups = connected_components(first, "centre", "member").toDF("row", "group")
+    grouped = written(
+        buckets.drop("centre").join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")), "grouped-buckets"
+    )
+    drawn = [
+        F.min(F.struct(F.xxhash64("row", "key", F.lit(star)).alias("draw"), "row", "n_shingles", "group"))
+        for star in range(MORE_STARS)
+    ]
+    divided = grouped.groupBy("key").agg(
+        F.array(*drawn).alias("centres"), F.min("group").alias("least"), F.max("group").alias("most")
+    ).where("least != most").select("key", "centres")
+    stars = grouped.join(divided, "key").select("row", "n_shingles", "group", F.explode("centres").alias("centre"))
+    edges = first.unionByName(links(stars.where("group != centre.group")))
 
     of_class = signed.join(classes, same, "left").withColumn("class", F.coalesce("class", "row"))
-    if links:
-        edges = links[0]
-        for more in links[1:]:
-            edges = edges.unionByName(more)
-        found = connected_components(edges, "centre", "member").toDF("class", "component")
-        of_class = of_class.join(found, "class", "left").withColumn("class", F.coalesce("component", "class"))
+    found = connected_components(edges, "centre", "member").toDF("class", "component")
+    of_class = of_class.join(found, "class", "left").withColumn("class", F.coalesce("component", "class"))
     least = of_class.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return of_class.join(least, "class").select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
