@@ -1,11 +1,12 @@
 """Lenient parsing of request bodies into typed JSON values.
 
 Request bodies are JSON, but clients also send single-quoted strings and
-unquoted member names.  Bodies are parsed on the JVM into Spark's ``variant``
-type, which keeps each element's JSON type, so strings, numbers, booleans,
-nulls, objects and arrays can be told apart.  A body is *complete* when it
-parses and its last non-blank character closes the top-level array; a
-truncated body does not parse at all.
+unquoted names and strings.  Unquoted words and numbers are quoted first, which
+keeps a number's text as it was written; then bodies are parsed on the JVM into
+Spark's ``variant`` type, which tells strings, booleans, nulls, objects and
+arrays apart.  The parser stops after the first value, so a body is parsed once
+as the only element of an array and once as a member of an object: both parse
+only when the body is exactly one complete value.
 
 Parsing happens in stages - parse, type, then look at elements - each in its
 own projection, so every body is parsed once and every element typed once.
@@ -19,6 +20,16 @@ from pyspark.sql import functions as F
 # Options that admit single quotes and unquoted member names.
 LENIENT_JSON = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
 
+# Strings, runs of anything but words, and words; the last branch keeps stray quotes and backslashes.
+JSON_PIECES = (
+    r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    r"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"
+    r"|[\s,:\[\]{}]++"
+    r"|[^\s,:\[\]{}\"'\\]++"
+    r"|."
+)
+JSON_WORDS = r"^(?!(?:true|false|null)$)[^\s,:\[\]{}\"'\\]+$"
+
 # Variant type names of JSON numbers.
 NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -33,21 +44,34 @@ def is_key_like_type(t: Column) -> Column:
     return is_scalar_key_type(t) | (t == "BOOLEAN")
 
 
+def quoted_words(body: Column) -> Column:
+    """The body with every unquoted word or number in double quotes."""
+    pieces = F.regexp_extract_all(body, F.lit(f"(?s){JSON_PIECES}"), F.lit(0))
+    return F.array_join(
+        F.transform(pieces, lambda p: F.when(p.rlike(JSON_WORDS), F.concat(F.lit('"'), p, F.lit('"'))).otherwise(p)), ""
+    )
+
+
 def with_array_elements(df: DataFrame, body_col: str, out_col: str, keep: list[str]) -> DataFrame:
     """Add ``out_col``: the body's elements as ``array<variant>``.
 
     ``out_col`` is null when the body does not parse completely as a JSON array.
     """
-    parsed = df.select(
+    quoted = df.select(*keep, quoted_words(F.col(body_col)).alias("_q"))
+    parsed = quoted.select(
+        *keep,
+        F.from_json(F.concat(F.lit("["), "_q", F.lit("]")), "variant", LENIENT_JSON).alias("_only"),
+        F.from_json(F.concat(F.lit('{"v":'), "_q", F.lit("}")), "variant", LENIENT_JSON).alias("_member"),
+    )
+    typed = parsed.select(
         *keep,
-        F.from_json(F.col(body_col), "variant", LENIENT_JSON).alias("_v"),
-        F.substring(F.rtrim(F.col(body_col)), -1, 1).alias("_tail"),
+        F.try_variant_get("_only", "$", "array<variant>").alias("_values"),
+        F.try_variant_get("_member", "$.v", "variant").alias("_v"),
     )
-    typed = parsed.select(*keep, "_v", "_tail", F.schema_of_variant("_v").alias("_kind"))
     return typed.select(
         *keep,
         F.when(
-            F.col("_kind").startswith("ARRAY") & (F.col("_tail") == "]"),
+            (F.size("_values") == 1) & F.schema_of_variant("_v").startswith("ARRAY"),
             F.try_variant_get(F.col("_v"), "$", "array<variant>"),
         ).alias(out_col),
     )

@@ -108,7 +108,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(linked, "y", "m")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node of its component.
 
     Alternating *large-star* and *small-star* rounds (Kiveris et al.,
@@ -121,15 +121,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ensure_checkpoint_dir(edges.sparkSession)
     e = _canonical(edges, src, dst).checkpoint()
     size = e.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         nxt_size = nxt.count()
         if nxt_size == size and nxt.subtract(e).isEmpty():
             e = nxt
             break
         e, size = nxt, nxt_size
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star whose centre is its smallest node.
     return e.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
         e.select(F.col("u").alias("node"), F.col("u").alias("component"))

@@ -67,24 +67,12 @@ def _fingerprint(df: DataFrame, scope: list[str], key: str, weight: str, name: s
     )
 
 
-# Largest number of keys in one band for which the direct band join is used.
-HOT_BAND_KEYS = 256
-
-
-def largest_band(flat: DataFrame, scope: Sequence[str] = ()) -> int:
-    """Most distinct keys held by one band of a flat index (one small aggregation)."""
-    row = flat.groupBy(*scope, "band").agg(F.count(F.lit(1)).alias("_keys")).agg(F.max("_keys")).collect()[0]
-    return int(row[0] or 0)
-
-
 def top_neighbors(
     qprof: DataFrame,
     flat: DataFrame,
     k: int,
     exclude_self: bool = True,
     scope: Sequence[str] = (),
-    collapse: bool | None = None,
-    hot_band_keys: int = HOT_BAND_KEYS,
 ) -> DataFrame:
     """Exact top-``k`` stored keys per query key.
 
@@ -94,29 +82,13 @@ def top_neighbors(
     strings, numeric order for numbers).  With ``exclude_self`` a key is never
     its own neighbour.  Returns ``scope..., q, d, score, rank``.
 
-    With ``collapse=None`` the plan is chosen from the index: when no band
-    holds more than ``hot_band_keys`` keys, the direct band join costs at most
-    that many candidates per query band and is used; otherwise keys are
-    collapsed into classes of identical profiles first.
+    Scores depend on the bands asked for only, so the index is reduced to those
+    before its keys are grouped into classes.
     """
-    if collapse is None:
-        collapse = largest_band(flat, scope) > hot_band_keys
-    if not collapse:
-        return top_neighbors_direct(qprof, flat, k, exclude_self, scope)
-    return top_neighbors_collapsed(qprof, flat, k, exclude_self, scope)
-
-
-def top_neighbors_collapsed(
-    qprof: DataFrame,
-    flat: DataFrame,
-    k: int,
-    exclude_self: bool = True,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """``top_neighbors`` with keys collapsed into classes of identical profiles."""
     s = list(scope)
     keep = k + 1 if exclude_self else k
-    idx = flat.select(*s, "band", F.col("key").alias("d"), F.col("n").alias("c"))
+    asked = flat.join(qprof.select(*s, "band").distinct(), [*s, "band"], "left_semi")
+    idx = asked.select(*s, "band", F.col("key").alias("d"), F.col("n").alias("c"))
 
     q_class = _fingerprint(qprof, s, "q", "w", "qc")
     d_class = _fingerprint(idx, s, "d", "c", "dc")
@@ -149,28 +121,6 @@ def top_neighbors_collapsed(
     return ranked.select(*s, "q", "d", F.col("score").cast("bigint").alias("score"), "rank")
 
 
-def top_neighbors_direct(
-    qprof: DataFrame,
-    flat: DataFrame,
-    k: int,
-    exclude_self: bool = True,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """``top_neighbors`` as one band join: cheapest when no band is hot.
-
-    Its cost grows with the product of query rows and index keys per shared
-    band, so it is meant for indexes whose bands are all small.
-    """
-    s = list(scope)
-    scores = collision_scores(qprof, flat, exclude_self, s)
-    w = Window.partitionBy(*s, "q").orderBy(F.desc("score"), F.asc("d"))
-    return (
-        scores.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select(*s, "q", "d", F.col("score").cast("bigint").alias("score"), "rank")
-    )
-
-
 def neighbor_lists(keys: DataFrame, ranked: DataFrame, key_col: str = "key") -> DataFrame:
     """Nest ranked neighbours per key: ``key, neighbors, json``.
 

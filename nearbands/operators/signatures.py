@@ -1,11 +1,10 @@
 """Shingle tables and MinHash signing.
 
 ``sign_texts`` turns every input row into one signature.  The default plan
-explodes shingles into rows, hashes them on the JVM and takes ``n`` ``min``
-aggregates grouped by the row's identity.  Rows of one document are adjacent
-after the explode, so the partial aggregation before the shuffle already
-reduces each document to one row per partition: the shuffle carries roughly
-one small row per document, not per shingle.
+spreads the rows by their identity, explodes shingles into rows, hashes them on
+the JVM and takes ``n`` ``min`` aggregates grouped by that identity.  The texts
+are shuffled once, however the input is split into files, and the shingles
+never are.
 
 The ``arrays`` plan computes ``array_min`` over a hashed shingle array inside
 each row.  It needs no shuffle and no state, which suits streams, but runs the
@@ -66,7 +65,9 @@ def sign_texts(
     Returns ``id_cols + carry_cols + [min_hashes]``.
     """
     cols = list(dict.fromkeys([*id_cols, *carry_cols]))
-    toks = spread(df).select(*cols, tokens(F.col(text_col)).alias("_tokens"))
+    # Texts are spread by row identity before the costly part; grouping by it needs no further shuffle.
+    spread = df.repartition(*id_cols) if method == "aggregate" else df
+    toks = spread.select(*cols, tokens(F.col(text_col)).alias("_tokens"))
     if method == "arrays":
         hashed = toks.select(
             *cols, F.transform(shingles(F.col("_tokens"), k), shingle_hash).alias("_xs")
@@ -81,22 +82,6 @@ def sign_texts(
     return hashed.groupBy(*cols).agg(_signature(mins))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when they arrive in fewer partitions than cores.
-
-    A corpus stored as one large row group is read by one task; signing is
-    CPU-bound, so such input is redistributed once before the shingles are
-    cut.  Input that is already split (many files or row groups) is left as
-    it is.  Streaming micro-batches are left as they are too.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def _affine(a: int, b: int):
     """One-argument lambda applying ``h(x) = a*x + b`` (for higher-order functions)."""
     return lambda x: affine_hash(x, a, b)
@@ -113,4 +98,4 @@ def sign_integer_sets(
     """
     x = wrap32(F.col(item_col).cast("bigint"))
     mins = [F.min(h) for h in family.hashes(x)]
-    return spread(df).groupBy(*group_cols).agg(_signature(mins))
+    return df.groupBy(*group_cols).agg(_signature(mins))

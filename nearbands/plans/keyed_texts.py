@@ -15,7 +15,7 @@ from nearbands.functions.text import sha256_hex, tokens
 from nearbands.operators.index import merge_postings, posting_lists, postings
 from nearbands.operators.signatures import sign_texts
 from nearbands.plans.params import M, TABLE_BUILD, TABLE_N
-from nearbands.plans.store import IndexStore, store_for
+from nearbands.plans.store import IndexStore, new_version_name, store_for
 from nearbands.sources.tables import ROW_FILE, ROW_INDEX, read_table, table_path
 
 CORPUS = "keyed_texts"
@@ -110,40 +110,36 @@ def upsert_batch(store: IndexStore, batch: DataFrame, hash_params: DataFrame) ->
 
     For every key in the stored table or the batch, the rows with the latest
     ``loaded_at`` win and each distinct text is kept once, so merging the same
-    batch twice changes nothing.  The band index is rebuilt only for keys the
-    batch touches; postings of other keys are carried over.  Writes a new index
-    version and returns its signature table.
+    batch twice changes nothing.  Only the batch is signed, and texts are told
+    apart by their digest, so none is stored.  The band index is rebuilt only for
+    keys the batch touches; postings of other keys are carried over.  Writes a new
+    index version and returns its signature table.
     """
     spark = batch.sparkSession
     family = TABLE_BUILD.family(hash_params)
-    incoming = current_rows(batch)
+    columns = ["key", "text_sha256", "loaded_at", "min_hashes"]
+    version = store.begin()
+    incoming = sign_texts(
+        current_rows(batch), "text", TABLE_BUILD.k, family, id_cols=["key", "text_sha256"], carry_cols=["loaded_at"]
+    )
+    store.write_table(version, "incoming", incoming.select(*columns))
+    fresh = spark.read.parquet(f"{version}/incoming")
+    touched = fresh.select("key").distinct()
     previous = store.latest()
     if previous is None:
-        merged = incoming
-        old_sigs = None
+        signatures, old_postings = fresh, None
     else:
-        old_sigs = store.table("signatures", previous)
-        old_touched = old_sigs.join(incoming.select("key").distinct(), "key", "left_semi")
-        merged = current_rows(
-            old_touched.select("key", "loaded_at", "text").unionByName(incoming.select("key", "loaded_at", "text"))
-        )
-    touched = incoming.select("key").distinct()
-    fresh = merged.join(touched, "key", "left_semi")
-    signed_fresh = sign_texts(
-        fresh, "text", TABLE_BUILD.k, family, id_cols=["key", "text_sha256"], carry_cols=["loaded_at", "text"]
-    )
-    if old_sigs is not None:
-        kept = old_sigs.join(touched, "key", "left_anti")
-        signatures = kept.unionByName(signed_fresh.select(*old_sigs.columns))
+        old = store.table("signatures", previous).select(*columns)
+        rivals = old.join(touched, "key", "left_semi").unionByName(fresh)
+        latest = rivals.groupBy("key").agg(F.max("loaded_at").alias("loaded_at"))
+        fresh = rivals.join(latest, ["key", "loaded_at"], "left_semi").dropDuplicates(["key", "text_sha256"])
+        signatures = old.join(touched, "key", "left_anti").unionByName(fresh)
         old_postings = store.table("postings", previous).join(touched, "key", "left_anti")
-    else:
-        signatures = signed_fresh.select("key", "text_sha256", "loaded_at", "text", "min_hashes")
-        old_postings = None
-    version = store.begin()
     store.write_table(version, "signatures", signatures)
     written = spark.read.parquet(f"{version}/signatures")
-    new_postings = postings(written.join(touched, "key", "left_semi"), "key", "min_hashes", M, n=TABLE_N)
-    flat = new_postings if old_postings is None else old_postings.unionByName(new_postings)
+    flat = postings(written.join(touched, "key", "left_semi"), "key", "min_hashes", M, n=TABLE_N)
+    if old_postings is not None:
+        flat = old_postings.unionByName(flat)
     store.write_table(version, "postings", flat, sort_by="band")
     store.commit(version, TABLE_BUILD.record(family))
     return written
@@ -156,39 +152,39 @@ def upsert_signatures(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select("key", "text_sha256", "min_hashes")
 
 
-def append_days(store: IndexStore, rows: DataFrame, hash_params: DataFrame) -> None:
-    """Append the signatures and band postings of some days' rows to a day-partitioned index.
+def append_batch(store: IndexStore, rows: DataFrame, hash_params: DataFrame, batch: str) -> None:
+    """Add the signatures and band postings of newly loaded rows to an index partitioned by day.
 
-    Each day is one partition of the signature table and of the postings
-    deltas, written with dynamic partition overwrite: applying a day again
-    replaces that day and changes nothing else.  ``rows`` needs ``_row_file``
-    and ``_row_index`` (see ``read_table``) and ``loaded_at``.
+    ``batch`` names the rows: adding a batch again replaces what it added before
+    and nothing else, and late rows join the day they carry.  A batch becomes
+    visible, signatures and postings together, when its parameters are written.
+    ``rows`` needs ``_row_file`` and ``_row_index`` (see ``read_table``) and
+    ``loaded_at``.
     """
     family = TABLE_BUILD.family(hash_params)
     dated = rows.withColumn("day", F.to_date(F.col("loaded_at")))
     signed = sign_texts(
         dated, "text", TABLE_BUILD.k, family, id_cols=[ROW_FILE, ROW_INDEX], carry_cols=["key", "day"]
     ).select("day", "key", "min_hashes")
-    base = store.path + "/daily"
-    signed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-        f"{base}/signatures"
-    )
-    written = dated.sparkSession.read.parquet(f"{base}/signatures").join(
-        signed.select("day").distinct(), "day", "left_semi"
-    )
-    postings(written, "key", "min_hashes", M, scope=["day"], n=TABLE_N).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day").parquet(f"{base}/postings")
+    version = store.begin()
+    store.write_table(version, "signatures", signed, partition_by=["day"])
+    written = rows.sparkSession.read.schema(signed.schema).parquet(f"{version}/signatures")
+    deltas = postings(written, "key", "min_hashes", M, scope=["day"], n=TABLE_N)
+    store.write_table(version, "postings", deltas, partition_by=["day"])
+    store.commit(version, TABLE_BUILD.record(family, batch=batch))
 
 
 def merged_daily_index(store: IndexStore) -> DataFrame:
-    """The index over every appended day, in list form."""
-    deltas = store.spark.read.parquet(f"{store.path}/daily/postings")
-    return posting_lists(merge_postings(deltas.select("band", "key", "n")))
+    """The index over every appended batch, in list form."""
+    live = {version.params["batch"]: version for version in store.finished()}  # the newest of each batch
+    deltas = store.spark.createDataFrame([], "band string, key string, n bigint")
+    for version in live.values():
+        deltas = deltas.unionByName(store.table("postings", version).select("band", "key", "n"))
+    return posting_lists(merge_postings(deltas))
 
 
 def append_to_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Grow the index day by day from the corpus; returns the merged list-form index."""
-    store = store_for(spark, "daily_index", folder)
-    append_days(store, _corpus(spark, folder), read_table(spark, folder, "hash_params"))
+    """Fill an empty day-partitioned index from the corpus; returns the merged list-form index."""
+    store = IndexStore(spark, f"{store_for(spark, 'daily_index', folder).path}/{new_version_name()}")
+    append_batch(store, _corpus(spark, folder), read_table(spark, folder, "hash_params"), CORPUS)
     return merged_daily_index(store)

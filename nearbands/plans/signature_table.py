@@ -19,9 +19,7 @@ from nearbands.operators.index import (
     sliding_bands,
 )
 from nearbands.operators.search import (
-    HOT_BAND_KEYS,
     collision_scores,
-    largest_band,
     neighbor_lists,
     query_profile,
     top_neighbors,
@@ -30,7 +28,7 @@ from nearbands.plans.common import quarantine, report
 from nearbands.plans.params import APPROX_K, BAND_CAP, HOT_BANDS, M, TOP_K, STORED_N
 from nearbands.plans.store import store_for
 from nearbands.sources.requests import ACCEPTED, requested_keys, search_bodies
-from nearbands.sources.tables import read_table, table_path
+from nearbands.sources.tables import files_fingerprint, read_table, table_path
 
 SIGNATURES = "minhash_rows"
 
@@ -42,25 +40,19 @@ def signature_rows(spark: SparkSession, folder: str) -> DataFrame:
 def stored_index_version(spark: SparkSession, folder: str, rebuild: bool = False):
     """The stored index of the signature table, built on first use.
 
-    A stored version is reused only when it was built from the same files
-    with the same row count (a footer-only count), so an appended or replaced
-    table is indexed again.  The parameters record ``largest_band``, the most
-    keys held by one band, which searches use to choose their plan.
+    A stored version is reused only when it was built from the same files,
+    told by name, size and time of last change, so an appended or replaced
+    table is indexed again.
     """
     store = store_for(spark, "signature_index", folder)
     rows = signature_rows(spark, folder)
-    source = {
-        "table": table_path(folder, SIGNATURES),
-        "files": sorted(rows.inputFiles()),
-        "rows": rows.count(),
-    }
+    source = {"table": table_path(folder, SIGNATURES), "files": files_fingerprint(spark, folder, SIGNATURES)}
     current = None if rebuild else store.latest()
-    if current is None or current.params.get("source") != source or "largest_band" not in current.params:
+    if current is None or current.params.get("source") != source:
         version = store.begin()
         store.write_table(version, "signatures", rows)
         store.write_table(version, "postings", postings(rows, "key", "min_hashes", M, n=STORED_N), sort_by="band")
-        largest = largest_band(spark.read.parquet(f"{version}/postings"))
-        current = store.commit(version, {"m": M, "source": source, "largest_band": largest})
+        current = store.commit(version, {"m": M, "source": source})
     return store, current
 
 
@@ -70,15 +62,6 @@ def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> Dat
     return store.table("postings", version)
 
 
-def _indexed(spark: SparkSession, folder: str, cap: int | None = None) -> tuple[DataFrame, bool]:
-    """The stored flat index and whether searching it needs class collapsing."""
-    store, version = stored_index_version(spark, folder)
-    largest = int(version.params["largest_band"])
-    if cap is not None:
-        largest = min(largest, cap)
-    return store.table("postings", version), largest > HOT_BAND_KEYS
-
-
 def sliding_bands_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every row's bands with their offsets: ``key, offset, band``."""
     return sliding_bands(signature_rows(spark, folder), ["key"], "min_hashes", M, n=STORED_N)
@@ -137,15 +120,15 @@ def _all_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top-10 neighbours of every stored key: ``key, neighbor, score, rank``."""
-    flat, collapse = _indexed(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, collapse=collapse)
+    flat = stored_index(spark, folder)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("neighbor"), "score", "rank")
 
 
 def neighbor_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     """One nested ranked list per stored key, with its JSON rendering."""
-    flat, collapse = _indexed(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, collapse=collapse)
+    flat = stored_index(spark, folder)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K)
     keys = signature_rows(spark, folder).select("key").distinct()
     return neighbor_lists(keys, ranked)
 
@@ -155,8 +138,8 @@ def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
     Counts are exact; among equal counts the smaller key comes first.
     """
-    flat, collapse = _indexed(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False, collapse=collapse)
+    flat = stored_index(spark, folder)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("candidate"), F.col("score").alias("count"))
 
 
@@ -222,27 +205,27 @@ def find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     the answers are joined back to the requests that asked for it.
     """
     keys, qrows = _requested(spark, folder)
-    flat, collapse = _indexed(spark, folder)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K, collapse=collapse)
+    flat = stored_index(spark, folder)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K)
     return _per_request(keys, ranked)
 
 
 def find_neighbors_capped(spark: SparkSession, folder: str, cap: int = BAND_CAP) -> DataFrame:
     """``find_neighbors`` over the index without bands of more than ``cap`` entries."""
     keys, qrows = _requested(spark, folder)
-    flat, collapse = _indexed(spark, folder, cap)
+    flat = stored_index(spark, folder)
     kept, dropped = cap_postings(flat, cap)
     report(spark, "search_dropped_bands", dropped)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), kept, TOP_K, collapse=collapse)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), kept, TOP_K)
     return _per_request(keys, ranked)
 
 
 def approx_find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The 11 most frequent candidates per requested key, the key itself then removed."""
     keys, qrows = _requested(spark, folder)
-    flat, collapse = _indexed(spark, folder)
+    flat = stored_index(spark, folder)
     top = top_neighbors(
-        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, APPROX_K, exclude_self=False, collapse=collapse
+        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, APPROX_K, exclude_self=False
     ).where(F.col("q") != F.col("d"))
     reranked = top.withColumn(
         "rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
@@ -258,8 +241,8 @@ def local_search_response(spark: SparkSession, folder: str) -> DataFrame:
     known = keys.join(rows.select("key").distinct(), "key", "left_semi")
     distinct_known = known.select("key").distinct()
     qrows = rows.join(distinct_known, "key", "left_semi")
-    flat, collapse = _indexed(spark, folder)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K, collapse=collapse)
+    flat = stored_index(spark, folder)
+    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K)
     lists = neighbor_lists(distinct_known, ranked)
     per_request = known.join(lists, "key").groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "neighbors"))).alias("_m")

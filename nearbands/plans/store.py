@@ -48,7 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_version_name() -> str:
-    return f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns() // 1_000_000
+    return f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 1000))}-{now % 1000:03d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -122,6 +123,15 @@ class IndexStore:
             return None
         return IndexVersion(f"{self.path}/{found[0].version}", json.loads(found[0].value))
 
+    def finished(self) -> list[IndexVersion]:
+        """All finished versions, oldest first (one small record each)."""
+        try:
+            found = self.spark.read.text(f"{self.path}/v-*/params").collect()
+        except AnalysisException:
+            return []
+        records = sorted((json.loads(r.value) for r in found), key=lambda params: params["version"])
+        return [IndexVersion(f"{self.path}/{params['version']}", params) for params in records]
+
     def require_latest(self) -> IndexVersion:
         v = self.latest()
         if v is None:

@@ -30,3 +30,12 @@ def read_table(spark: SparkSession, folder: str, name: str, with_row_id: bool =
             F.col("_metadata.row_index").alias(ROW_INDEX),
         )
     return df
+
+
+def files_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """A short text that changes when a file of the table is added, removed or written again."""
+    files = spark.read.parquet(table_path(folder, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).collect()[0]
+    return f"{found.n}:{found.h}"

@@ -12,14 +12,15 @@ from nearbands.sources.tables import table_path
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` in ``folder``; the schema comes from the table.
 
-    The folder is watched and only files named like the table are picked up,
-    so new files of the table arrive as new micro-batches.
+    The table may be one file or a folder of part files; files added to the
+    folder later arrive as new micro-batches.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    # Spark takes a plain path for a folder; a pattern may also match a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:

@@ -8,7 +8,6 @@ from nearbands.operators.search import (
     neighbor_lists,
     query_profile,
     top_neighbors,
-    top_neighbors_direct,
 )
 
 SEMANTICS = [
@@ -96,16 +95,17 @@ def test_top_neighbors_matches_brute_force(spark):
         flat = postings(sigs, "key", "min_hashes", 3)
         qprof = query_profile(sigs, "key", "min_hashes", 3)
         want = brute_top(rows, 3, 4)
-        for collapse in (True, False):
-            got = top_neighbors(qprof, flat, 4, collapse=collapse)
-            assert sorted(tuple(r) for r in got.collect()) == want
-        assert sorted(tuple(r) for r in top_neighbors_direct(qprof, flat, 4).collect()) == want
+        assert sorted(tuple(r) for r in top_neighbors(qprof, flat, 4).collect()) == want
         with_self = brute_top(rows, 3, 5, exclude_self=False)
-        for collapse in (True, False):
-            got = top_neighbors(qprof, flat, 5, exclude_self=False, collapse=collapse)
-            assert sorted(tuple(r) for r in got.collect()) == with_self
-        # With a bound of one key per band the collapsed plan is chosen automatically.
-        assert sorted(tuple(r) for r in top_neighbors(qprof, flat, 4, hot_band_keys=1).collect()) == want
+        got = top_neighbors(qprof, flat, 5, exclude_self=False)
+        assert sorted(tuple(r) for r in got.collect()) == with_self
+
+
+def test_top_neighbors_with_a_hot_band_of_different_profiles(spark):
+    rows = [(f"k{i:03d}", [1, 2, 3, i, i % 7, i % 5]) for i in range(300)]
+    sigs = _sigs(spark, rows)
+    got = top_neighbors(query_profile(sigs, "key", "min_hashes", 3), postings(sigs, "key", "min_hashes", 3), 4)
+    assert sorted(tuple(r) for r in got.collect()) == brute_top(rows, 3, 4)
 
 
 def test_collision_scores_match_brute_force(spark):
