@@ -153,7 +153,7 @@ def upsert_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_batch(store: IndexStore, rows: DataFrame, hash_params: DataFrame, batch: str) -> None:
-    """Add the signatures and band postings of newly loaded rows to an index partitioned by day.
+    """Add the signatures and band postings of newly loaded rows, with their day, to an index.
 
     ``batch`` names the rows: adding a batch again replaces what it added before
     and nothing else, and late rows join the day they carry.  A batch becomes
@@ -167,10 +167,10 @@ def append_batch(store: IndexStore, rows: DataFrame, hash_params: DataFrame, bat
         dated, "text", TABLE_BUILD.k, family, id_cols=[ROW_FILE, ROW_INDEX], carry_cols=["key", "day"]
     ).select("day", "key", "min_hashes")
     version = store.begin()
-    store.write_table(version, "signatures", signed, partition_by=["day"])
+    store.write_table(version, "signatures", signed)
     written = rows.sparkSession.read.schema(signed.schema).parquet(f"{version}/signatures")
     deltas = postings(written, "key", "min_hashes", M, scope=["day"], n=TABLE_N)
-    store.write_table(version, "postings", deltas, partition_by=["day"])
+    store.write_table(version, "postings", deltas)
     store.commit(version, TABLE_BUILD.record(family, batch=batch))
 
 
@@ -184,7 +184,7 @@ def merged_daily_index(store: IndexStore) -> DataFrame:
 
 
 def append_to_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill an empty day-partitioned index from the corpus; returns the merged list-form index."""
+    """Fill an empty index from the corpus; returns the merged list-form index."""
     store = IndexStore(spark, f"{store_for(spark, 'daily_index', folder).path}/{new_version_name()}")
     append_batch(store, _corpus(spark, folder), read_table(spark, folder, "hash_params"), CORPUS)
     return merged_daily_index(store)
