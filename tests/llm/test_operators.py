@@ -106,6 +106,20 @@ def test_near_duplicates(docs):
     assert all(found[i].component_id == i and found[i].n_shingles == 0 for i in (0, 1, 2))
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Made-up pages: all share the 100 words of a template; only the last two have few other words.
+    pages = 600
+    sets = [
+        {f"site0word{i}" for i in range(100)} | {f"page0x{p}word{i}" for i in range(8 if p >= pages - 2 else 20)}
+        for p in range(pages)
+    ]
+    similar = [(a, b) for b in range(pages) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert similar == [(pages - 2, pages - 1)]
+    rows = spark.createDataFrame([(i, " ".join(sorted(own))) for i, own in enumerate(sets)], "doc_id long, text string")
+    found = near_duplicates(rows, k=1).where("doc_id != component_id").select("component_id", "doc_id").collect()
+    assert list(map(tuple, found)) == similar
+
+
 def test_quality_rules(docs):
     found = {r.doc_id: r for r in quality_rules(docs, docs.where("doc_id = 6")).collect()}
     assert found[9].base_failed and found[9].n_repeat_words == 400 and not found[9].kept
