@@ -23,8 +23,6 @@ BUCKETS = 1 << 14
 PRIOR = float(BUCKETS)
 #: Documents whose mean log ratio is lower are rejected.
 MIN_LOG_RATIO = -0.1
-#: Trusted texts that the target is counted from: this many at most, drawn by a hash of their id.
-TRUSTED_TEXTS = 20_000
 #: Words in a window whose repetition counts.
 WINDOW = 8  # hashed as two, four and eight words
 
@@ -43,25 +41,22 @@ def bucket(hash_: Column) -> Column:
     return F.pmod(hash_, F.lit(BUCKETS)).cast("int")
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, trusted_texts: int = TRUSTED_TEXTS) -> list[float]:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     """The weight of each bucket, from all n-grams of ``docs``.
 
-    Texts whose ``doc_id`` is in ``trusted_ids`` make up the target, up to
-    ``trusted_texts`` of them; so many ids can be sent to every task and no
-    text is shuffled.  Without trusted n-grams all weights are zero.
+    All texts whose ``doc_id`` is in ``trusted_ids`` make up the target.  Of every
+    text only the buckets of its n-grams, two bytes each, are shuffled to meet the
+    ids.  Without trusted n-grams all weights are zero.
     """
-    trusted = (
-        trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_texts)
-        .withColumn("trusted", F.lit(1))
-    )
+    trusted = trusted_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
     hashes = F.transform(word_array(text_or_empty()), lambda w: F.xxhash64(w))
     counts = (
         docs.select("doc_id", hashes.alias("words"))
-        .join(F.broadcast(trusted), "doc_id", "left")
-        .select("trusted", "words", joined_hashes("words", 1).alias("pairs"))
-        .select("trusted", F.explode(F.concat("words", "pairs")).alias("hash"))
-        .groupBy(bucket(F.col("hash")).alias("bucket"))
+        .select("doc_id", F.concat("words", joined_hashes("words", 1)).alias("hashes"))
+        .select("doc_id", F.transform("hashes", lambda h: bucket(h).cast("short")).alias("buckets"))
+        .join(trusted, "doc_id", "left")
+        .select("trusted", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target"))
         .collect()  # at most one row for each bucket
     )

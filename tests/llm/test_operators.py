@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nearbands.llm.byte_bpe import decode_ids, encode_texts, pieces
 from nearbands.llm.exact_dedup import exact_duplicates
@@ -15,7 +16,7 @@ from nearbands.llm.line_quality import score_quality
 from nearbands.llm.main_text import LABELLED_PAGES, ElementModel, extract_main_text, page_text
 from nearbands.llm.near_dedup import near_duplicates
 from nearbands.llm.packing import best_fit_decreasing, pack_documents
-from nearbands.llm.quality_rules import quality_rules
+from nearbands.llm.quality_rules import log_ratios, quality_rules
 from nearbands.llm.run_index import RunIndex
 from nearbands.llm.substring_dedup import remove_repeated_passages
 from nearbands.llm.suffix_dedup import remove_repeated_strings
@@ -127,6 +128,12 @@ def test_quality_rules(docs):
     assert found[0].n_words == 0 and found[0].base_failed
 
 
+def test_every_trusted_text_counts(spark):
+    texts = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 7000).alias("text"))
+    # When all texts are trusted, no n-gram is more or less common among them.
+    assert max(map(abs, log_ratios(texts, texts))) < 1e-9
+
+
 def test_template_with_optional_and_replaceable_words(docs):
     automaton = Automaton("under the [terms of the] <2> license")
     accepts = lambda text: automaton.accepts(text.encode().split(), 0)
