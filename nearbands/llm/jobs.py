@@ -15,6 +15,8 @@ from nearbands.llm.main_text import extract_main_text
 from nearbands.llm.near_dedup import near_duplicates
 from nearbands.llm.packing import pack_documents
 from nearbands.llm.quality_rules import quality_rules
+from nearbands.llm.ranked_search import best_documents
+from nearbands.llm.residual_packing import pack_whole_documents
 from nearbands.llm.substring_dedup import remove_repeated_passages
 from nearbands.llm.suffix_dedup import remove_repeated_strings
 from nearbands.sources.tables import read_table
@@ -83,3 +85,14 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(read_table(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
     )
+
+
+def pack_corpus_whole(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in sequences of 1024, cut only if it is longer."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_whole_documents(read_table(spark, folder, "documents"), path, with_ids=False)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
