@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearbands.functions.bands import band_array
+from nearbands.operators.search import split_hot_bands
 from nearbands.plans.store import ensure_checkpoint_dir
 
 
-def class_pairs(classes: DataFrame, m: int, n: int | None = None) -> DataFrame:
+def class_pairs(classes: DataFrame, m: int, n: int | None = None, min_ratio: float | None = None) -> DataFrame:
     """Pairs of distinct classes ``ca < cb`` whose signatures share a band.
 
     ``classes`` has one row per class: ``cls`` (any orderable key) and
     ``sig``.  The self-join on band runs over classes, not documents, so a
-    group of identical documents enters it once.
+    group of identical documents enters it once.  With ``min_ratio``, pairs whose
+    ``size`` differs by more than that are left out.
     """
-    bands = classes.select("cls", F.explode(F.array_distinct(band_array(F.col("sig"), m, n))).alias("band"))
-    left = bands.select("band", F.col("cls").alias("ca"))
-    right = bands.select("band", F.col("cls").alias("cb"))
-    return left.join(right, "band").where(F.col("ca") < F.col("cb")).select("ca", "cb").distinct()
+    size = F.lit(1) if min_ratio is None else F.col("size")
+    bands = classes.select("cls", size.alias("size"), F.explode(F.array_distinct(band_array(F.col("sig"), m, n))).alias("band"))
+    left, right = split_hot_bands(
+        bands.select("band", F.col("cls").alias("ca"), F.col("size").alias("na")),
+        bands.select("band", F.col("cls").alias("cb"), F.col("size").alias("nb")), "cb",
+    )
+    alike = F.least("na", "nb") >= F.lit(min_ratio or 0) * F.greatest("na", "nb")
+    return left.join(right, ["band", "part"]).where((F.col("ca") < F.col("cb")) & alike).select("ca", "cb").distinct()
 
 
 def expand_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:

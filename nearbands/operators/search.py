@@ -19,7 +19,8 @@ with identical profiles score identically against everything, so keys are
 grouped into classes by a 128-bit fingerprint of their profile, classes are
 scored against classes, and only the first ``k + 1`` members of each class
 (by key) are expanded.  A hot group of identical signatures then costs one
-class pair instead of all pairs of its members.
+class pair instead of all pairs of its members.  Bands that many different keys
+share are dealt to several join keys (``split_hot_bands``).
 """
 
 from __future__ import annotations
@@ -31,6 +32,30 @@ from pyspark.sql import functions as F
 
 from nearbands.functions.bands import band_array
 
+#: Index rows of a band that one join key takes.
+BAND_PART = 10_000
+#: Bands that may be split.  Any other band has fewer rows than each of these.
+SPLIT_BANDS = 1000
+
+
+def split_hot_bands(
+    asking: DataFrame, stored: DataFrame, member: str, scope: Sequence[str] = (), part_rows: int = BAND_PART
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` to both sides of a join on ``scope..., band``, so that it can join on all of these.
+
+    Each row of ``stored`` gets one part, by its ``member``; rows of ``asking``
+    are repeated for all parts of their band.  Bands of up to ``part_rows`` rows
+    have one part.
+    """
+    keys = [*scope, "band"]
+    sizes = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > part_rows)
+    hottest = sizes.orderBy(F.desc("_n"), *keys).limit(SPLIT_BANDS)  # so few rows can be broadcast
+    parts = F.broadcast(hottest.select(*keys, F.ceil(F.col("_n") / part_rows).cast("int").alias("_parts")))
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = stored.join(parts, keys, "left").withColumn("part", F.pmod(F.xxhash64(member), n).cast("int")).drop("_parts")
+    repeated = asking.join(parts, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0), n - 1))).drop("_parts")
+    return repeated, dealt
+
 
 def query_profile(
     sigs: DataFrame, key_col: str, sig_col: str, m: int, scope: Sequence[str] = (), n: int | None = None
@@ -49,7 +74,8 @@ def collision_scores(
     """Every candidate with its exact score: ``scope..., q, d, score`` (score >= 1)."""
     s = list(scope)
     idx = flat.select(*s, "band", F.col("key").alias("d"), F.col("n").alias("c"))
-    joined = qprof.join(idx, [*s, "band"], "inner")
+    asking, stored = split_hot_bands(qprof, idx, "d", s)
+    joined = asking.join(stored, [*s, "band", "part"], "inner")
     if exclude_self:
         joined = joined.where(F.col("q") != F.col("d"))
     return joined.groupBy(*s, "q", "d").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
@@ -73,6 +99,8 @@ def top_neighbors(
     k: int,
     exclude_self: bool = True,
     scope: Sequence[str] = (),
+    few_asked: bool = True,
+    part_rows: int = BAND_PART,
 ) -> DataFrame:
     """Exact top-``k`` stored keys per query key.
 
@@ -83,11 +111,12 @@ def top_neighbors(
     its own neighbour.  Returns ``scope..., q, d, score, rank``.
 
     Scores depend on the bands asked for only, so the index is reduced to those
-    before its keys are grouped into classes.
+    before its keys are grouped into classes; pass ``few_asked=False`` where
+    every stored key is asked for and nothing would be left out.
     """
     s = list(scope)
     keep = k + 1 if exclude_self else k
-    asked = flat.join(qprof.select(*s, "band").distinct(), [*s, "band"], "left_semi")
+    asked = flat.join(qprof.select(*s, "band").distinct(), [*s, "band"], "left_semi") if few_asked else flat
     idx = asked.select(*s, "band", F.col("key").alias("d"), F.col("n").alias("c"))
 
     q_class = _fingerprint(qprof, s, "q", "w", "qc")
@@ -95,8 +124,9 @@ def top_neighbors(
 
     qc_bands = qprof.join(q_class, [*s, "q"]).select(*s, "qc", "band", "w").distinct()
     dc_bands = idx.join(d_class, [*s, "d"]).select(*s, "dc", "band", "c").distinct()
+    asking, stored = split_hot_bands(qc_bands, dc_bands, "dc", s, part_rows)
     class_scores = (
-        qc_bands.join(dc_bands, [*s, "band"])
+        asking.join(stored, [*s, "band", "part"])
         .groupBy(*s, "qc", "dc")
         .agg(F.sum(F.col("w") * F.col("c")).alias("score"))
     )

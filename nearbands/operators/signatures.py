@@ -1,10 +1,9 @@
 """Shingle tables and MinHash signing.
 
 ``sign_texts`` turns every input row into one signature.  The default plan
-spreads the rows by their identity, explodes shingles into rows, hashes them on
-the JVM and takes ``n`` ``min`` aggregates grouped by that identity.  The texts
-are shuffled once, however the input is split into files, and the shingles
-never are.
+explodes shingles into rows where the text is read, hashes them on the JVM and
+takes ``n`` ``min`` aggregates grouped by the row's identity.  Only the partial
+minima of each row are shuffled, neither texts nor shingles.
 
 The ``arrays`` plan computes ``array_min`` over a hashed shingle array inside
 each row.  It needs no shuffle and no state, which suits streams, but runs the
@@ -65,9 +64,7 @@ def sign_texts(
     Returns ``id_cols + carry_cols + [min_hashes]``.
     """
     cols = list(dict.fromkeys([*id_cols, *carry_cols]))
-    # Texts are spread by row identity before the costly part; grouping by it needs no further shuffle.
-    spread = df.repartition(*id_cols) if method == "aggregate" else df
-    toks = spread.select(*cols, tokens(F.col(text_col)).alias("_tokens"))
+    toks = df.select(*cols, tokens(F.col(text_col)).alias("_tokens"))
     if method == "arrays":
         hashed = toks.select(
             *cols, F.transform(shingles(F.col("_tokens"), k), shingle_hash).alias("_xs")

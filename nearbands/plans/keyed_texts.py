@@ -16,13 +16,13 @@ from nearbands.operators.index import merge_postings, posting_lists, postings
 from nearbands.operators.signatures import sign_texts
 from nearbands.plans.params import M, TABLE_BUILD, TABLE_N
 from nearbands.plans.store import IndexStore, new_version_name, store_for
-from nearbands.sources.tables import ROW_FILE, ROW_INDEX, read_table, table_path
+from nearbands.sources.tables import ROW_FILE, ROW_INDEX, read_table, spread, table_path
 
 CORPUS = "keyed_texts"
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CORPUS, with_row_id=True)
+    return spread(read_table(spark, folder, CORPUS, with_row_id=True))
 
 
 def sign_corpus_rows(rows: DataFrame, hash_params: DataFrame, carry=("key",)) -> DataFrame:

@@ -121,14 +121,14 @@ def _all_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def rank_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top-10 neighbours of every stored key: ``key, neighbor, score, rank``."""
     flat = stored_index(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, few_asked=False)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("neighbor"), "score", "rank")
 
 
 def neighbor_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     """One nested ranked list per stored key, with its JSON rendering."""
     flat = stored_index(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, few_asked=False)
     keys = signature_rows(spark, folder).select("key").distinct()
     return neighbor_lists(keys, ranked)
 
@@ -139,7 +139,7 @@ def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     Counts are exact; among equal counts the smaller key comes first.
     """
     flat = stored_index(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False)
+    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False, few_asked=False)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("candidate"), F.col("score").alias("count"))
 
 

@@ -26,6 +26,8 @@ from pyspark.sql.utils import AnalysisException
 
 STORE_CONF = "spark.nearbands.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Tasks that share the writing of one very frequent value.
+SORTED_PARTS = 64
 
 
 def store_root(spark: SparkSession) -> str:
@@ -75,9 +77,11 @@ class IndexStore:
 
     def write_table(self, version: str, name: str, df: DataFrame, sort_by: str | None = None,
                     partition_by: list[str] | None = None) -> None:
+        """Write a table; with ``sort_by``, rows of one value lie together in at most ``SORTED_PARTS`` files."""
         out = df
         if sort_by:
-            out = out.repartition(sort_by).sortWithinPartitions(sort_by)
+            part = F.pmod(F.xxhash64(*df.columns), F.lit(SORTED_PARTS))
+            out = out.repartition(sort_by, part).sortWithinPartitions(sort_by)
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

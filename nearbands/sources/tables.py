@@ -32,6 +32,15 @@ def read_table(spark: SparkSession, folder: str, name: str, with_row_id: bool =
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of an input with fewer parts than the session has cores out to all of them.
+
+    For costly work on each row of a small table.  A table of many parts stays as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def files_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     """A short text that changes when a file of the table is added, removed or written again."""
     files = spark.read.parquet(table_path(folder, name)).select(

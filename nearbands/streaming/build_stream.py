@@ -35,8 +35,7 @@ def start_builds(spark: SparkSession, source: DataFrame, files: DataFrame, hash_
         status, rows = validate_builds(fresh, files)
         write_batch(status.select("request_id", "received_at", "status"), f"{base}/seen", batch_id)
         write_batch(status.where(F.col("status") != ACCEPTED), f"{base}/quarantine", batch_id)
-        signed = sign_build_rows(rows, files, family, SERVED_BUILD.k)
-        newest = signed.agg(F.max(F.struct("received_at", "request_id")).alias("b")).collect()[0].b
+        newest = rows.agg(F.max(F.struct("received_at", "request_id")).alias("b")).collect()[0].b
         if newest is None:
             return
         live = store.latest()
@@ -45,7 +44,7 @@ def start_builds(spark: SparkSession, source: DataFrame, files: DataFrame, hash_
             live_id = live.params.get("live_build")
             if live_at is not None and (live_at, live_id) >= (newest.received_at.isoformat(), newest.request_id):
                 return
-        chosen = signed.where(F.col("request_id") == F.lit(newest.request_id))
+        chosen = sign_build_rows(rows.where(F.col("request_id") == F.lit(newest.request_id)), files, family, SERVED_BUILD.k)
         version = store.begin()
         store.write_table(version, "signatures", chosen.select("request_id", "key", "path", "min_hashes"))
         written = s.read.parquet(f"{version}/signatures")

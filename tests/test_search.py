@@ -7,6 +7,7 @@ from nearbands.operators.search import (
     collision_scores,
     neighbor_lists,
     query_profile,
+    split_hot_bands,
     top_neighbors,
 )
 
@@ -125,3 +126,17 @@ def test_posting_lists_keep_repeats_and_cap(spark):
     kept, dropped = cap_postings(flat, 2)
     assert {r.band for r in kept.collect()} == {"5-5-5"}
     assert [tuple(r) for r in dropped.collect()] == [("1-2-3", 3)]
+
+
+def test_hot_bands_are_split_over_join_keys(spark):
+    """One band shared by many different rows is dealt to several keys, and the ranking stays exact."""
+    rng = random.Random(12)
+    rows = [(f"k{i:03}", [7, 7, 7, *(rng.randint(0, 5) for _ in range(5))]) for i in range(150)]
+    sigs = spark.createDataFrame(rows, "key string, min_hashes array<bigint>")
+    flat, asked = postings(sigs, "key", "min_hashes", 3), query_profile(sigs, "key", "min_hashes", 3)
+    repeated, dealt = split_hot_bands(asked, flat, "key", part_rows=20)
+    hot = dealt.where("band = '7-7-7'").groupBy("part").count().collect()
+    assert len(hot) == 8 and max(r["count"] for r in hot) < 45
+    assert repeated.where("band = '7-7-7'").count() == 8 * 150
+    split = top_neighbors(asked, flat, 10, part_rows=20, few_asked=False).collect()
+    assert sorted(split) == sorted(top_neighbors(asked, flat, 10).collect())
