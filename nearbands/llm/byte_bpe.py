@@ -18,6 +18,9 @@ PIECE_CHARS = 1 << 16
 # A match of the pattern never goes on from a character that is not white space
 # into a space or line feed, and none looks behind itself: any such place is a safe cut.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+# White space that the pattern would search for too long. It is one match, but for its last
+# character, which goes with what follows.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -32,6 +35,17 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[begin:] if begin else text
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """Ids of a text as the library gives them, also for very long white space, at which its pattern fails."""
+    ids, begin = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[begin : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])  # merges only, without the pattern
+        begin = end
+    return ids + encoding.encode_ordinary(text[begin:])
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes):
     import tiktoken
@@ -62,11 +76,12 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Token ids of every whole text: ``doc_id, ids``, one row per row of ``docs``.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  Strings that look
-    like special tokens are ordinary text.  A null or empty text has no ids.
+    like special tokens are ordinary text.  A null or empty text has no ids;
+    repeated rows are encoded alike, and an empty table gives no rows.
     """
 
     def encoded(encoding, text: str | None) -> bytes:
-        return b"".join(np.array(encoding.encode_ordinary(p), "<u4").tobytes() for p in pieces(text or ""))
+        return b"".join(np.array(token_ids(encoding, p), "<u4").tobytes() for p in pieces(text or ""))
 
     return _mapped(docs, ranks_file, "text", "ids", encoded, keep=False)
 
