@@ -22,36 +22,67 @@ _BLOCK = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header html li main nav ol p pre section summary table td th tr ul".split()
 )
-_UNSEEN = frozenset("head script style template noscript iframe svg button select textarea".split())
+_UNSEEN = frozenset("head title script style template noscript iframe svg button select textarea".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _SPACE = re.compile(r"\s+")
 
-#: Pages made up for training.  ``data-main`` marks an element as content with all
-#: that it holds, ``data-other`` one that is not.
-LABELLED_PAGES = [
-    '<body><nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><div class="ad">Buy one now.</div><article data-main><h1>A title</h1>'
-    "<p><b>First</b> words of a longer story that goes on for a while.</p><p>Short.</p><ul><li>point one</li><li>point two</li></ul></article>"
-    "<footer>All rights reserved</footer></body>",
-    '<body><header class="site-header"><a>Logo</a><form><input></form></header><div id="wrapper"><main data-main><h1>Title</h1><h2>Part</h2>'
-    "<p>A paragraph of text with <a>a link</a> in it and many more words after it.</p><blockquote><p>Said so.</p></blockquote><pre>x = 1</pre>"
-    '<table><tr><td>1</td><td>2</td></tr></table><aside data-other class="related"><p><a>Read also</a></p></aside></main>'
-    '<aside class="sidebar"><h3>Popular</h3><ul><li><a>One</a></li></ul></aside></div><footer><p>Imprint</p></footer></body>',
-    '<body><div class="cookie notice banner"><p>We use cookies to improve this site.</p></div><div class="menu"><a>A</a><a>B</a></div>'
-    '<div class="content post article-body" data-main><h1>Head</h1><p>Text of the post, long enough to be read as a text by itself.</p><p>More of it.</p>'
-    '<div data-other class="advert promo sponsored"><p>Subscribe today</p></div><div data-other class="share social"><a>Share</a></div></div>'
-    '<section class="comments" id="comments"><h3>Comments</h3><div class="comment reply"><p>I liked reading this a lot, thank you for the text.</p></div></section>'
-    '<div class="footer copyright"><p>Contact</p></div></body>',
-    '<body><div class="page"><article data-main><header data-main><h1>Name</h1></header><section><h2>One</h2><p>Words and words, then some more words to read.</p>'
-    '</section></article><section class="comments"><article data-other class="comment"><p>First! A reader wrote this and went on at some length.</p></article></section>'
-    '<form class="newsletter"><p>Sign up</p></form></div></body>',
+#: Parts of the pages made up for training: what an article is wrapped in, what it consists
+#: of, and what stands around it or, cut out of it, inside it.
+_WRAPPERS = [
+    "article", "main", "div", "section", "td", 'div class="content"', 'div id="story"', 'div class="post-body"', 'div class="entry text"',
+    'div id="article" class="main"', 'article class="post"', 'section class="chapter"', 'div role="main"', 'article id="page"',
 ]
+_LONG = "A sentence of the text that tells what happened, and then goes on with more of it. "
+_PARTS = [
+    f"<p>{2 * _LONG}</p>", f"<p>{6 * _LONG}</p>", "<p>Short.</p>", f"<h2>Part</h2><p>{_LONG}<b>Strong</b> words.</p>",
+    f"<p>{_LONG}<a>a link</a> {_LONG}</p>", "<p><a>A paragraph that is one link</a></p>", "<p><a>Read the whole report</a></p>", "<ul><li>point one</li><li>and <a>point two</a></li></ul>",
+    f"<blockquote><p>{_LONG}</p></blockquote>", "<table><tr><td>1</td><td>two</td></tr></table>", "<pre>x = 1</pre>",
+    "<figure><img><figcaption>What the picture shows</figcaption></figure>", f"<div>{3 * _LONG}</div>", f"<section><h2>More</h2><p>{4 * _LONG}</p></section>",
+    f"<div><div><p>{3 * _LONG}</p></div></div>", "<ol><li>First do this, then that</li><li>Done</li></ol>", "<dl><dt>Word</dt><dd>What it means</dd></dl>",
+]
+_AROUND = [
+    "<nav><ul><li><a>Home</a></li><li><a>News</a></li><li><a>Sport</a></li></ul></nav>", '<div class="ad">Buy one now.</div>',
+    '<div class="advert promo sponsored"><p>Subscribe today</p></div>', "<aside><p>Also of interest to readers today</p></aside>",
+    '<aside class="related"><h3>Related</h3><ul><li><a>One</a></li><li><a>Two</a></li></ul></aside>',
+    '<form><p>Sign up for our letter</p><label>Name</label><input></form>', '<form class="search"><input></form>',
+    '<div class="cookie notice banner"><p>We use cookies to improve this site. You can accept or reject them here.</p></div>',
+    '<div class="share social"><a>Share</a> <a>Send</a></div>', '<div class="sidebar"><h3>Popular</h3><ul><li><a>One</a></li></ul></div>',
+    f'<section class="comments" id="comments"><h3>Comments</h3><div class="comment reply"><p>{2 * _LONG}</p></div><div class="comment"><p>I liked it.</p></div></section>',
+    f'<div id="comments"><article class="comment"><p>{3 * _LONG}</p></article><ol><li><p>{_LONG}</p></li></ol></div>',
+    "<footer><p>All rights reserved</p><a>Imprint</a></footer>", '<div class="footer copyright"><p>Contact</p></div>',
+    '<ul class="menu breadcrumbs"><li><a>Top</a></li><li><a>Here</a></li></ul>', '<div class="newsletter signup"><p>Get our best stories by mail every week.</p></div>',
+]
+_SITE_HEADERS = ["", "<header><a>Logo</a><p>The site</p></header>", '<div class="site-header"><a>Logo</a></div>', '<header id="top"><nav><a>A</a><a>B</a></nav></header>']
+
+
+def labelled_pages() -> list[str]:
+    """Pages that combine the parts in many ways; ``data-main`` marks content, ``data-other`` what is cut out of it."""
+    pages, other = [], [part.replace(">", " data-other>", 1) for part in _AROUND]
+    for i, wrapper in enumerate(_WRAPPERS):
+        for j in range(8):
+            k = 8 * i + j
+            head = ["<h1>Title</h1>", "<header><h1>A longer title</h1><p>By somebody</p></header>", "<h1>Title</h1><h2>Below it</h2>", ""][k % 4]
+            own = [_PARTS[(k * 5 + n * 3) % len(_PARTS)] for n in range(1 + k % 6)] + [_PARTS[k % 2]]
+            for n in range(k % 4):
+                own.insert((k + 2 * n) % (len(own) + 1), other[(k + 5 * n) % len(other)])
+            article = f"<{wrapper} data-main>{head}{''.join(own)}</{wrapper.split()[0]}>"
+            around = [_AROUND[(k * 7 + n) % len(_AROUND)] for n in range(4)]
+            body = f"{_SITE_HEADERS[k % 4]}{around[0]}{around[1]}{article}{around[2]}{around[3]}"
+            if k % 5 > 2:
+                body = f'<div class="{["page", "wrapper", "container"][k % 3]}">{body}</div>'
+            pages.append(f"<body>{body}</body>")
+    return pages
 
 
 class _Element:
-    __slots__ = ("tag", "attrs", "parent", "children", "chars", "link_chars", "unseen")
+    __slots__ = ("tag", "attrs", "parent", "block", "chars", "link_chars", "title", "unseen")
 
     def __init__(self, tag: str, attrs: dict, parent: _Element | None):
-        self.tag, self.attrs, self.parent, self.children = tag, attrs, parent, []
+        self.tag, self.attrs, self.parent = tag, attrs, parent
+        #: The block that the element is or lies in; only blocks are labelled.
+        self.block = self if parent is None or tag in _BLOCK else parent.block
         self.chars = self.link_chars = 0
+        self.title = tag == "h1"  # is or holds one
         self.unseen = tag in _UNSEEN or (parent is not None and parent.unseen)
 
 
@@ -67,9 +98,28 @@ class _Page(HTMLParser):
         self.close()
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
+            element.parent.title |= element.title
             element.parent.link_chars += element.chars if element.tag == "a" else element.link_chars
 
+    # Markup that is broken or unknown is skipped the way browsers do it.
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = self.rawdata.find("-->", i + 2)
+        return len(self.rawdata) if end < 0 else end + 3
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
+    def _leave_head(self) -> None:
+        """What does not belong into a head ends it, with or without an end tag."""
+        for k, element in enumerate(self.open):
+            if element.tag == "head":
+                del self.open[k:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in _IN_HEAD:
+            self._leave_head()
         if tag in _VOID:
             self.texts.append((self.open[-1], " "))
             return
@@ -82,7 +132,6 @@ class _Page(HTMLParser):
                 if self.open[k].tag in _BLOCK:
                     break
         element = _Element(tag, dict(attrs), self.open[-1])
-        self.open[-1].children.append(element)
         self.elements.append(element)
         self.open.append(element)
 
@@ -97,17 +146,23 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._leave_head()
         element = self.open[-1]
         if not element.unseen:
             self.texts.append((element, data))
             element.chars += len(data.strip())
 
 
+    def blocks(self) -> list[_Element]:
+        return [element for element in self.elements if element.block is element and not element.unseen]
+
+
 def _features(element: _Element) -> list[str]:
     names = f"{element.attrs.get('class') or ''} {element.attrs.get('id') or ''} {element.attrs.get('role') or ''}"
     links = 4 * element.link_chars // element.chars if element.chars else 0
     return [
-        f"tag {element.tag}", f"links {links}", f"length {min(element.chars, 4000).bit_length() // 3}",
+        f"tag {element.tag}{' with title' * element.title}", f"links {links}", f"length {min(element.chars, 4000).bit_length() // 3}",
         *(f"name {w}" for w in set(re.findall(r"[a-z]+", names.lower()))),
     ]
 
@@ -120,8 +175,8 @@ class ElementModel:
         total, moves = Counter(), Counter()
         for html in pages:
             state: dict[int, bool] = {}
-            for element in _Page(html).elements:
-                above = state.get(id(element.parent), False)
+            for element in _Page(html).blocks():
+                above = element.parent is not None and state[id(element.parent.block)]
                 state[id(element)] = own = "data-main" in element.attrs or above and "data-other" not in element.attrs
                 total[own] += 1
                 counts[own].update(_features(element))
@@ -136,7 +191,7 @@ class ElementModel:
         }
 
     def marginals(self, elements: list[_Element]) -> dict[int, float]:
-        """Probability of being content for every element, by sum-product over the tree."""
+        """Probability of being content for every block, by sum-product over the tree."""
         up: dict[int, list[float]] = {}
         sent: dict[int, tuple[float, float]] = {}
         for element in elements:
@@ -146,7 +201,7 @@ class ElementModel:
             yes, no = up[id(element)]
             message = tuple(self.move[a, True] * yes + self.move[a, False] * no for a in (True, False))
             sent[id(element)] = message
-            above = up[id(element.parent)]
+            above = up[id(element.parent.block)]
             above[0] *= message[0]
             above[1] *= message[1]
             scale = above[0] + above[1]
@@ -154,7 +209,7 @@ class ElementModel:
         root = id(elements[0])
         belief = {root: up[root][0] * 0.05 / (up[root][0] * 0.05 + up[root][1] * 0.95)}
         for element in elements[1:]:
-            above, message, (yes, no) = belief[id(element.parent)], sent[id(element)], up[id(element)]
+            above, message, (yes, no) = belief[id(element.parent.block)], sent[id(element)], up[id(element)]
             # The parent's belief without what this element itself told it.
             rest = (above / max(message[0], 1e-300), (1 - above) / max(message[1], 1e-300))
             a = yes * (rest[0] * self.move[True, True] + rest[1] * self.move[False, True])
@@ -166,13 +221,12 @@ class ElementModel:
 def page_text(html: str, model: ElementModel) -> str:
     """The blocks of content of a page in page order, one a line."""
     page = _Page(html)
-    belief = model.marginals(page.elements)
+    belief = model.marginals(page.blocks())
     blocks: list[tuple[int, list[str]]] = []
     for element, text in page.texts:
-        if element.unseen or belief[id(element)] < 0.5:
+        if element.unseen or belief[id(element.block)] < 0.5:
             continue
-        while element.tag not in _BLOCK and element.parent is not None:
-            element = element.parent
+        element = element.block
         if not blocks or blocks[-1][0] != id(element):
             blocks.append((id(element), []))
         blocks[-1][1].append(text)
@@ -180,12 +234,14 @@ def page_text(html: str, model: ElementModel) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def extract_main_text(pages: DataFrame, labelled: list[str] = LABELLED_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, labelled: list[str] | None = None) -> DataFrame:
     """The main text of every page: ``page_id, url, text``, one row per row of ``pages``.
 
-    Null, empty and text-free pages give an empty text; nothing is cut off.
+    Null, empty and text-free pages give an empty text; nothing is cut off, and
+    no markup raises an error.  Repeated rows give equal texts, an empty table
+    no rows.  ``labelled`` are pages to learn from, marked like ``labelled_pages``.
     """
-    model = ElementModel(labelled)
+    model = ElementModel(labelled or labelled_pages())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

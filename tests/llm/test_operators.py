@@ -13,7 +13,7 @@ from nearbands.llm.byte_bpe import decode_ids, encode_texts, pieces
 from nearbands.llm.exact_dedup import exact_duplicates
 from nearbands.llm.license_scan import Automaton, scan_licenses
 from nearbands.llm.line_quality import score_quality
-from nearbands.llm.main_text import LABELLED_PAGES, ElementModel, extract_main_text, page_text
+from nearbands.llm.main_text import ElementModel, extract_main_text, labelled_pages, page_text
 from nearbands.llm.near_dedup import near_duplicates
 from nearbands.llm.packing import best_fit_decreasing, pack_documents
 from nearbands.llm.quality_rules import log_ratios, quality_rules
@@ -176,7 +176,7 @@ def test_bpe_round_trip(docs):
 
 
 def test_main_text(spark):
-    model = ElementModel(LABELLED_PAGES)
+    model = ElementModel(labelled_pages())
     html = '<body><nav><a>x</a></nav><article><h1>T &amp; U</h1><p>Some  text<p>More text.</article><footer>f</footer></body>'
     assert page_text(html, model) == "T & U\nSome text\nMore text."
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
