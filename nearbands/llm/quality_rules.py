@@ -54,7 +54,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
         docs.select("doc_id", hashes.alias("words"))
         .select("doc_id", F.concat("words", joined_hashes("words", 1)).alias("hashes"))
         .select("doc_id", F.transform("hashes", lambda h: bucket(h).cast("short")).alias("buckets"))
-        .join(trusted, "doc_id", "left")
+        .join(trusted.hint("shuffle_hash"), "doc_id", "left")  # the list of ids grows with the corpus
         .select("trusted", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target"))
@@ -116,7 +116,6 @@ def judged(docs: DataFrame, weights: list[float], min_log_ratio: float = MIN_LOG
     """
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
 
-
     def total(hashes: str) -> Column:
         return F.aggregate(hashes, F.lit(0.0), lambda sum_, h: sum_ + F.get(table, bucket(h)))
 
