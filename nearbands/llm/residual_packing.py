@@ -36,19 +36,32 @@ PART_CHARS = 1 << 20
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _WORD = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
 _WORD_END = re.compile(f"(?<={_OTHER}){_SPACE}")
+# A plain word: letters, then signs. The tokenizer parts the two and merges within each.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f"( ?[{_LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
 
 
 class Encoder:
     """Token ids by a byte-level BPE tokenizer, which never merges from a word into white space behind it."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: The symbols by which the model knows the UTF-8 bytes of a character.
+        self.symbols = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0xC0, 0x100))}
         self.known: dict[str, bytes] = {}
 
     def _new(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = _PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            ids = b"".join([self.known.get(p) or self._new(p) for p in plain.groups()])
+        elif plain:
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.translate(self.symbols))])
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= KNOWN_CHARS:
             self.known[word] = ids
         return ids
