@@ -35,17 +35,18 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Of equal texts keep the row with the smallest ``doc_id``, once."""
 
     def key(digest) -> F.Column:
-        return F.concat_ws(":", digest, F.col("doc_id").cast("string")).alias("_row_key")
+        return F.concat_ws(":", digest, F.col("doc_id").cast("string")).alias("key")
 
     kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256"))).distinct()
-    rows = docs.select("*", key(F.sha2(normalised(), 256)))
-    return rows.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    rows = docs.select(key(F.sha2(normalised(), 256)), F.struct(*docs.columns).alias("document"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of texts that share 80 % of their five-word shingles keep one."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """Of texts that share 80 % of their five-word shingles keep one.  Rows without ``doc_id`` stay."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("document"))
+    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
