@@ -87,6 +87,15 @@ class IndexStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{version}/{name}")
 
+    def stage(self, version: str):
+        """A function ``(name, df)`` that writes a table of a version and returns it as read back."""
+
+        def write(name: str, df: DataFrame) -> DataFrame:
+            self.write_table(version, name, df)
+            return self.spark.read.schema(df.schema).parquet(f"{version}/{name}")
+
+        return write
+
     def commit(self, version: str, params: dict) -> IndexVersion:
         """Write ``params`` last; from now on the version is readable."""
         record = dict(params)
