@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearbands.functions.text import sha256_hex, tokens
-from nearbands.operators.index import merge_postings, posting_lists, postings
+from nearbands.operators.index import postings
 from nearbands.operators.signatures import sign_texts
+from nearbands.plans.growing_index import GrowingIndex, index_params, utc_day
 from nearbands.plans.params import M, TABLE_BUILD, TABLE_N
 from nearbands.plans.store import IndexStore, new_version_name, store_for
 from nearbands.sources.tables import ROW_FILE, ROW_INDEX, read_table, spread, table_path
@@ -152,39 +153,21 @@ def upsert_signatures(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select("key", "text_sha256", "min_hashes")
 
 
-def append_batch(store: IndexStore, rows: DataFrame, hash_params: DataFrame, batch: str) -> None:
-    """Add the signatures and band postings of newly loaded rows, with their day, to an index.
-
-    ``batch`` names the rows: adding a batch again replaces what it added before
-    and nothing else, and late rows join the day they carry.  A batch becomes
-    visible, signatures and postings together, when its parameters are written.
-    ``rows`` needs ``_row_file`` and ``_row_index`` (see ``read_table``) and
-    ``loaded_at``.
-    """
-    family = TABLE_BUILD.family(hash_params)
-    dated = rows.withColumn("day", F.to_date(F.col("loaded_at")))
-    signed = sign_texts(
-        dated, "text", TABLE_BUILD.k, family, id_cols=[ROW_FILE, ROW_INDEX], carry_cols=["key", "day"]
-    ).select("day", "key", "min_hashes")
-    version = store.begin()
-    store.write_table(version, "signatures", signed)
-    written = rows.sparkSession.read.schema(signed.schema).parquet(f"{version}/signatures")
-    deltas = postings(written, "key", "min_hashes", M, scope=["day"], n=TABLE_N)
-    store.write_table(version, "postings", deltas)
-    store.commit(version, TABLE_BUILD.record(family, batch=batch))
+def _grown_index(spark: SparkSession, folder: str, kind: str) -> GrowingIndex:
+    """An index of its own, filled from the corpus day by day."""
+    params = read_table(spark, folder, "hash_params")
+    index = GrowingIndex(spark, f"{store_for(spark, kind, folder).path}/{new_version_name()}", index_params(params))
+    dated = _corpus(spark, folder).withColumn("day", utc_day("loaded_at"))
+    signed = sign_corpus_rows(dated, params, carry=("key", "day"))
+    index.append(signed.select(F.col("day").cast("string").alias("append"), "day", "key", "min_hashes"))
+    return index
 
 
-def merged_daily_index(store: IndexStore) -> DataFrame:
-    """The index over every appended batch, in list form."""
-    live = {version.params["batch"]: version for version in store.finished()}  # the newest of each batch
-    deltas = store.spark.createDataFrame([], "band string, key string, n bigint")
-    for version in live.values():
-        deltas = deltas.unionByName(store.table("postings", version).select("band", "key", "n"))
-    return posting_lists(merge_postings(deltas))
+def append_to_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow an empty index by one day of the corpus after the other; returns it in list form."""
+    return _grown_index(spark, folder, "daily_index").lists()
 
 
-def append_to_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill an empty index from the corpus; returns the merged list-form index."""
-    store = IndexStore(spark, f"{store_for(spark, 'daily_index', folder).path}/{new_version_name()}")
-    append_batch(store, _corpus(spark, folder), read_table(spark, folder, "hash_params"), CORPUS)
-    return merged_daily_index(store)
+def maintain_index_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each version of an index held that grows by a day at a time, is merged and cleared of old versions."""
+    return _grown_index(spark, folder, "maintained_index").history().withColumnRenamed("day", "version_date")

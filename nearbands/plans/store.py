@@ -2,8 +2,8 @@
 
 An index lives under a root folder.  Every build writes a new version folder
 ``v-<utc timestamp>-<random>`` holding its tables (``signatures``,
-``postings`` and any extra ones) and, last of all, ``params``: a one-row JSON
-table with the build parameters and the version name.  A version without
+``postings`` and any extra ones) and, last of all, ``params``: a JSON file
+with the build parameters and the version name.  A version without
 ``params`` is unfinished and is never read, so a build that stops half-way
 leaves the previous index live and a rerun simply writes a new version.
 Readers take the newest finished version.
@@ -101,15 +101,18 @@ class IndexStore:
         record = dict(params)
         record["version"] = version.rsplit("/", 1)[-1]
         record["committed_at"] = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-        payload = json.dumps(record, sort_keys=True)
-        (
-            self.spark.createDataFrame([(payload,)], "value string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .text(f"{version}/params")
-        )
+        unfinished, params = self._file(f"{version}/_params"), self._file(f"{version}/params")
+        files = params.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        out = files.create(unfinished)
+        out.write(bytearray(json.dumps(record, sort_keys=True), "utf-8"))
+        out.close()
+        if not files.rename(unfinished, params):
+            raise OSError(f"cannot write {params}")
         return IndexVersion(version, record)
 
+    def _file(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
     def write_index(self, signatures: DataFrame, flat_postings: DataFrame, params: dict,
                     extra: dict[str, DataFrame] | None = None) -> IndexVersion:
         """Write a complete index: signatures, flat postings, extras, then params."""

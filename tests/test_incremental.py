@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearbands.plans import signature_table
-from nearbands.plans.keyed_texts import append_batch, merged_daily_index, upsert_batch
+from nearbands.plans.keyed_texts import upsert_batch
 from nearbands.plans.store import IndexStore
 from nearbands.sources.requests import search_bodies
 from nearbands.sources.tables import read_table
@@ -55,17 +55,6 @@ def _texts(spark, rows):
     return made.select("key", "text", F.make_timestamp(F.lit(2026), F.lit(9), "day", F.lit(0), F.lit(0), F.lit(0)).alias("loaded_at"))
 
 
-def test_appended_batches_equal_one_build(spark, scratch_dir, data_dir):
-    params = read_table(spark, f"{data_dir}/sf0.001", "hash_params")
-    rows = [("a", "one two three four", 1), ("b", "one two three five", 1), ("c", "six seven eight", 2), ("late", "one two three", 1)]
-    table = _texts(spark, rows).select("*", F.lit("f").alias("_row_file"), F.xxhash64("key").alias("_row_index"))
-    daily, whole = IndexStore(spark, f"{scratch_dir}/daily"), IndexStore(spark, f"{scratch_dir}/whole")
-    for batch, keys in (("1", ["a", "b"]), ("2", ["c"]), ("3", ["late"]), ("2", ["c"])):
-        append_batch(daily, table.where(F.col("key").isin(keys)), params, batch)
-    append_batch(whole, table, params, "all")
-    assert sorted(merged_daily_index(daily).collect()) == sorted(merged_daily_index(whole).collect())
-
-
 def test_upserts_keep_the_latest_texts(spark, scratch_dir, data_dir):
     params = read_table(spark, f"{data_dir}/sf0.001", "hash_params")
     store = IndexStore(spark, f"{scratch_dir}/upserts")
