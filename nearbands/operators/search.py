@@ -25,7 +25,7 @@ share are dealt to several join keys (``split_hot_bands``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,6 +93,11 @@ def _fingerprint(df: DataFrame, scope: list[str], key: str, weight: str, name: s
     )
 
 
+def summed_scores(pairs: DataFrame, by: list[str]) -> DataFrame:
+    """``by..., dc, score`` from ``by..., dc, w, c``: the exact score of every candidate class."""
+    return pairs.groupBy(*by, "dc").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
+
+
 def top_neighbors(
     qprof: DataFrame,
     flat: DataFrame,
@@ -101,6 +106,7 @@ def top_neighbors(
     scope: Sequence[str] = (),
     few_asked: bool = True,
     part_rows: int = BAND_PART,
+    scored: Callable[[DataFrame, list[str]], DataFrame] = summed_scores,
 ) -> DataFrame:
     """Exact top-``k`` stored keys per query key.
 
@@ -112,7 +118,9 @@ def top_neighbors(
 
     Scores depend on the bands asked for only, so the index is reduced to those
     before its keys are grouped into classes; pass ``few_asked=False`` where
-    every stored key is asked for and nothing would be left out.
+    every stored key is asked for and nothing would be left out.  ``scored`` adds
+    up the scores of candidate classes; pass ``sketched_scores`` for an approximate
+    ranking in bounded memory for each key.
     """
     s = list(scope)
     keep = k + 1 if exclude_self else k
@@ -125,11 +133,7 @@ def top_neighbors(
     qc_bands = qprof.join(q_class, [*s, "q"]).select(*s, "qc", "band", "w").distinct()
     dc_bands = idx.join(d_class, [*s, "d"]).select(*s, "dc", "band", "c").distinct()
     asking, stored = split_hot_bands(qc_bands, dc_bands, "dc", s, part_rows)
-    class_scores = (
-        asking.join(stored, [*s, "band", "part"])
-        .groupBy(*s, "qc", "dc")
-        .agg(F.sum(F.col("w") * F.col("c")).alias("score"))
-    )
+    class_scores = scored(asking.join(stored, [*s, "band", "part"]), [*s, "qc"])
 
     by_key = Window.partitionBy(*s, "dc").orderBy(F.asc("d"))
     members = (

@@ -24,6 +24,7 @@ from nearbands.operators.search import (
     query_profile,
     top_neighbors,
 )
+from nearbands.operators.sketched_scores import sketched_scores
 from nearbands.plans.common import quarantine, report
 from nearbands.plans.params import APPROX_K, BAND_CAP, HOT_BANDS, M, TOP_K, STORED_N
 from nearbands.plans.store import store_for
@@ -134,12 +135,15 @@ def neighbor_lists_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The 11 most frequent band-collision candidates of every key, itself included.
+    """About the 11 most frequent band-collision candidates of every key, itself included.
 
-    Counts are exact; among equal counts the smaller key comes first.
+    Counts come from a sketch of bounded size for each key.  They are exact for keys
+    with few candidates and otherwise off by at most 0.35 % of the key's total.
     """
     flat = stored_index(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False, few_asked=False)
+    ranked = top_neighbors(
+        _all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False, few_asked=False, scored=sketched_scores
+    )
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("candidate"), F.col("score").alias("count"))
 
 
@@ -221,11 +225,14 @@ def find_neighbors_capped(spark: SparkSession, folder: str, cap: int = BAND_CAP)
 
 
 def approx_find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 11 most frequent candidates per requested key, the key itself then removed."""
+    """About the 11 most frequent candidates per requested key, the key itself then removed.
+
+    Scores are sketched as in ``approx_top_candidates``.
+    """
     keys, qrows = _requested(spark, folder)
     flat = stored_index(spark, folder)
     top = top_neighbors(
-        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, APPROX_K, exclude_self=False
+        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, APPROX_K, exclude_self=False, scored=sketched_scores
     ).where(F.col("q") != F.col("d"))
     reranked = top.withColumn(
         "rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
