@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 TRAINING_TEXTS = 3000
 #: Longer texts are fitted in sequences of so many lines.
 SEQUENCE = 16
+#: Sequences of one text that are fitted; a longer text gives so many, evenly spaced.
+TEXT_SEQUENCES = 16
 _UPPER = bytes(range(65, 91))
 _SIGNS = b"#*$%&|<>!{}[]=_~^\\/@+"
 _DIGITS = b"0123456789"
@@ -110,20 +112,52 @@ def text_score(text: str, weights: np.ndarray, moves: np.ndarray) -> float:
     return float(np.clip(np.average(likely[0], weights=lengths), 0, 1))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+def spaced_sequences(features: np.ndarray, most: int) -> np.ndarray:
+    """The lines of at most ``most`` of the sequences that a text is cut into, evenly spaced and in order."""
+    n = -(-len(features) // SEQUENCE)
+    if n <= most:
+        return features
+    chosen = np.linspace(0, n - 1, most).astype(np.int64)
+    return np.concatenate([features[i * SEQUENCE : (i + 1) * SEQUENCE] for i in chosen])
+
+
+def _training_features(sample: DataFrame, text_sequences: int) -> DataFrame:
+    """``doc_id, quality, features`` of labelled texts; the features are 32-bit floats and bounded in size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                spaced_sequences(line_features(t.as_py())[0], text_sequences).astype("<f4").tobytes()
+                for t in batch.column("text")
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("quality"), pa.array(found, pa.binary())],
+                ["doc_id", "quality", "features"],
+            )
+
+    types = ", ".join(f"{c} {sample.schema[c].dataType.simpleString()}" for c in ("doc_id", "quality"))
+    return sample.mapInArrow(run, f"{types}, features binary")
+
+
+def score_quality(
+    docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS, text_sequences: int = TEXT_SEQUENCES
+) -> DataFrame:
     """``doc_id, score`` for every whole text of ``docs``; higher means likelier good.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad); up to ``training_texts``
-    of its texts are fitted.  Texts without a word score 0; without labels all
-    others score 0.5.
+    of its texts are fitted, each on up to ``text_sequences`` sequences of lines.
+    Only their features reach Spark's driver, so long texts need no more memory
+    there.  Texts without a word score 0; without labels all others score 0.5.
+    Repeated rows get the same score; an empty table gives no scores.
     """
     chosen = (
         labels.select("doc_id", "quality").where("doc_id is not null and quality is not null").dropDuplicates(["doc_id"])
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "quality")
-    rows = sample.limit(training_texts).collect()  # bounded, and of the labelled texts only
-    weights, moves = fit([line_features(r.text)[0] for r in rows], np.array([r.quality for r in rows]))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = _training_features(sample, text_sequences).orderBy("doc_id", "features").limit(training_texts).collect()
+    features = [np.frombuffer(r.features, "<f4").reshape(-1, 3 * N_OWN).astype(np.float64) for r in rows]
+    weights, moves = fit(features, np.array([r.quality for r in rows]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,8 @@ Documents longer than a window are first cut into full windows.  What remains
 is placed from the longest piece to the shortest, each into the open window
 that it fills most; a segment tree over the remaining capacities finds it.
 Packing runs in groups of some thousand pieces, which already leaves little
-padding, so no task needs to see all pieces.
+padding, so no task needs to see all pieces.  Groups are sized by their text, so
+a corpus of long books gets more of them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 WINDOW = 2048
 #: Id that ends every document.
 END_ID = 1
-#: Documents whose pieces are packed together.
-GROUP_DOCUMENTS = 10_000
+#: Text whose pieces are packed together, and what a document counts besides its own bytes.
+GROUP_BYTES, DOCUMENT_BYTES = 32 << 20, 1000
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -166,14 +167,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) ->
     return rows.mapInArrow(run, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, n_documents: int, window: int = WINDOW) -> DataFrame:
+def group_count(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> int:
+    """Into how many groups the pieces of ``docs`` are dealt, by the size of their texts: few ids stand for less than a byte."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(DOCUMENT_BYTES).cast("long")
+    return (docs.agg(F.sum(size)).first()[0] or 0) // group_bytes + 1
+
+
+def pack(pieces: DataFrame, n_groups: int, window: int = WINDOW) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, start, length, ids_crc32``.
 
-    ``n_documents`` sets the number of groups.  Pieces in one sequence follow
+    Each of ``n_groups`` groups is packed on its own.  Pieces in one sequence follow
     each other without a gap from offset 0.  All columns of ``pieces`` stay.
     """
     spread = F.xxhash64("doc_id", "start", "length", "ids_crc32")
-    grouped = pieces.withColumn("sequence_id", F.pmod(spread, F.lit(n_documents // GROUP_DOCUMENTS + 1)))
+    grouped = pieces.withColumn("sequence_id", F.pmod(spread, F.lit(n_groups)))
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         at, offset = best_fit_decreasing(table.column("length").to_pylist(), window)
@@ -193,4 +200,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, w
     as often as they occur; an empty table gives no pieces.
     """
     pieces = token_pieces(docs, tokenizer_file, window).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces if with_ids else pieces.drop("ids"), docs.count(), window)
+    return pack(pieces if with_ids else pieces.drop("ids"), group_count(docs), window)
