@@ -14,13 +14,10 @@ pre-aggregated tables followed by a sum; no membership test or nested loop is
 involved.
 
 Hot bands - boilerplate, empty documents, bulk keys - make the join of a band
-with itself quadratic.  ``top_neighbors`` removes that cost for copies: keys
-with identical profiles score identically against everything, so keys are
-grouped into classes by a 128-bit fingerprint of their profile, classes are
-scored against classes, and only the first ``k + 1`` members of each class
-(by key) are expanded.  A hot group of identical signatures then costs one
-class pair instead of all pairs of its members.  Bands that many different keys
-share are dealt to several join keys (``split_hot_bands``).
+with itself quadratic.  ``top_neighbors`` removes that cost and stays exact.  It
+joins only rare bands.  A key that shares no rare band with a query is scored by
+common bands alone.  By these, most keys look the same as many others, and the
+best ones are found by a threshold search (``best_by_common_bands``).
 """
 
 from __future__ import annotations
@@ -31,11 +28,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearbands.functions.bands import band_array
+from nearbands.plans.store import ensure_checkpoint_dir
 
 #: Index rows of a band that one join key takes.
 BAND_PART = 10_000
 #: Bands that may be split.  Any other band has fewer rows than each of these.
 SPLIT_BANDS = 1000
+#: Stored keys from which on a band is common.
+COMMON_BAND = 50
+#: Rows of each common band that a threshold search reads first.
+FRONT_ROWS = 30
 
 
 def split_hot_bands(
@@ -62,9 +64,9 @@ def query_profile(
 ) -> DataFrame:
     """``scope..., q, band, w``: w = number of q's rows whose band set holds the band."""
     s = list(scope)
-    per_row = sigs.select(
-        *s, F.col(key_col).alias("q"), F.explode(F.array_distinct(band_array(F.col(sig_col), m, n))).alias("band")
-    )
+    # Signatures are dealt out by key before they become many bands; all that is grouped by key stays there.
+    rows = sigs.select(*s, F.col(key_col).alias("q"), F.col(sig_col).alias("_sig")).repartition(*s, "q")
+    per_row = rows.select(*s, "q", F.explode(F.array_distinct(band_array(F.col("_sig"), m, n))).alias("band"))
     return per_row.groupBy(*s, "q", "band").agg(F.count(F.lit(1)).alias("w"))
 
 
@@ -81,23 +83,82 @@ def collision_scores(
     return joined.groupBy(*s, "q", "d").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
 
 
-def _fingerprint(df: DataFrame, scope: list[str], key: str, weight: str, name: str) -> DataFrame:
+def _classes(df: DataFrame, scope: list[str], key: str, weight: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Group keys with the same bands and weights: ``scope..., key, name`` and ``scope..., name, band, weight``."""
     # Two independent 64-bit hashes of each (band, weight) pair, combined with
     # XOR over the key's distinct bands, plus the number of bands.
     h1 = F.xxhash64(F.col("band"), F.col(weight))
     h2 = F.xxhash64(F.col(weight), F.col("band"), F.lit("profile"))
-    return df.groupBy(*scope, key).agg(
+    members = df.groupBy(*scope, key).agg(
         F.struct(
             F.bit_xor(h1).alias("f1"), F.bit_xor(h2).alias("f2"), F.count(F.lit(1)).alias("nb")
         ).alias(name)
     )
+    first = members.groupBy(*scope, name).agg(F.min(key).alias(key))
+    return members, df.join(first, [*scope, key]).select(*scope, name, "band", weight)
+
+
+def _first_rows(df: DataFrame, by: list[str], order: list, keep: int) -> DataFrame:
+    return df.withColumn("_r", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("_r") <= keep).drop("_r")
 
 
 def summed_scores(pairs: DataFrame, by: list[str]) -> DataFrame:
-    """``by..., dc, score`` from ``by..., dc, w, c``: the exact score of every candidate class."""
+    """``by..., dc, score`` from ``by..., dc, w, c``: the exact score of every candidate ``dc``."""
     return pairs.groupBy(*by, "dc").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
 
 
+def best_by_common_bands(
+    asking: DataFrame, stored: DataFrame, keep: int, scope: Sequence[str] = (),
+    front_rows: int = FRONT_ROWS, part_rows: int = BAND_PART,
+) -> DataFrame:
+    """The ``keep`` best keys of each query by the given bands: ``scope..., q, d, score``.
+
+    ``asking`` is ``scope..., q, band, w`` and ``stored`` is ``scope..., band, d, c``.
+    Keys with identical rows score identically, so they are grouped into classes by a
+    128-bit fingerprint, and only the first ``keep`` members of a class are expanded.
+
+    Classes meet in a threshold search (Fagin, Lotem and Naor, 2001).  Every band lists
+    its classes by falling ``c``, then by key.  Those among the first ``front_rows`` of
+    any band are scored in full.  All others come later in each of their bands, which
+    bounds their scores; only queries whose results do not reach that bound are scored
+    against everything.
+    """
+    s = list(scope)
+    q_of, q_bands = _classes(asking, s, "q", "w", "qc")
+    d_of, d_bands = _classes(stored, s, "d", "c", "dc")
+    keys = _first_rows(d_of, [*s, "dc"], [F.asc("d")], keep).checkpoint()
+    q_bands, d_bands = q_bands.checkpoint(), d_bands.checkpoint()
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scores = pairs.groupBy(*s, "qc", "dc").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
+        found = scores.join(keys, [*s, "dc"]).select(*s, "qc", "d", "score")
+        return _first_rows(found, [*s, "qc"], [F.desc("score"), F.asc("d")], keep)
+
+    first = keys.groupBy(*s, "dc").agg(F.min("d").alias("first"))
+    place = F.row_number().over(Window.partitionBy(*s, "band").orderBy(F.desc("c"), F.asc("first")))
+    listed = d_bands.join(first, [*s, "dc"]).withColumn("place", place).where(F.col("place") <= front_rows + 1).checkpoint()
+    front = d_bands.join(listed.where(F.col("place") <= front_rows).select(*s, "dc").distinct(), [*s, "dc"], "left_semi")
+    found = best(q_bands.join(front, [*s, "band"])).checkpoint()
+
+    following = listed.where(F.col("place") > front_rows).select(*s, "band", F.col("c").alias("next_c"), F.col("first").alias("next_d"))
+    bounds = q_bands.join(following, [*s, "band"]).groupBy(*s, "qc").agg(
+        F.sum(F.col("w") * F.col("next_c")).alias("bound"), F.max("next_d").alias("next_d")
+    )
+    last = found.groupBy(*s, "qc").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct((-F.col("score")).alias("lost"), "d")).alias("last")
+    )
+    score = -F.col("last.lost")
+    settled = (F.col("n") == keep) & (
+        (score > F.col("bound")) | ((score == F.col("bound")) & (F.col("last.d") <= F.col("next_d")))
+    )
+    # Without any result yet, a query has no last one.
+    unsettled = bounds.join(last, [*s, "qc"], "left").where(~F.coalesce(settled, F.lit(False))).select(*s, "qc").checkpoint()
+    if not unsettled.isEmpty():
+        left, right = split_hot_bands(q_bands.join(unsettled, [*s, "qc"], "left_semi"), d_bands, "dc", s, part_rows)
+        found = found.join(unsettled, [*s, "qc"], "left_anti").unionByName(best(left.join(right, [*s, "band", "part"])))
+    return q_of.join(found, [*s, "qc"]).select(*s, "q", "d", "score")
+
+
 def top_neighbors(
     qprof: DataFrame,
     flat: DataFrame,
@@ -107,6 +168,8 @@ def top_neighbors(
     few_asked: bool = True,
     part_rows: int = BAND_PART,
     scored: Callable[[DataFrame, list[str]], DataFrame] = summed_scores,
+    common_band: int = COMMON_BAND,
+    front_rows: int = FRONT_ROWS,
 ) -> DataFrame:
     """Exact top-``k`` stored keys per query key.
 
@@ -116,42 +179,45 @@ def top_neighbors(
     strings, numeric order for numbers).  With ``exclude_self`` a key is never
     its own neighbour.  Returns ``scope..., q, d, score, rank``.
 
-    Scores depend on the bands asked for only, so the index is reduced to those
-    before its keys are grouped into classes; pass ``few_asked=False`` where
-    every stored key is asked for and nothing would be left out.  ``scored`` adds
-    up the scores of candidate classes; pass ``sketched_scores`` for an approximate
+    Bands of more than ``common_band`` stored keys are common.  Pass
+    ``few_asked=False`` where every stored key is asked for; otherwise common bands
+    that nobody asks for are left out first.  ``scored`` adds up the scores of
+    candidates that share a rare band; pass ``sketched_scores`` for an approximate
     ranking in bounded memory for each key.
     """
     s = list(scope)
+    ensure_checkpoint_dir(flat.sparkSession)
     keep = k + 1 if exclude_self else k
-    asked = flat.join(qprof.select(*s, "band").distinct(), [*s, "band"], "left_semi") if few_asked else flat
-    idx = asked.select(*s, "band", F.col("key").alias("d"), F.col("n").alias("c"))
-
-    q_class = _fingerprint(qprof, s, "q", "w", "qc")
-    d_class = _fingerprint(idx, s, "d", "c", "dc")
-
-    qc_bands = qprof.join(q_class, [*s, "q"]).select(*s, "qc", "band", "w").distinct()
-    dc_bands = idx.join(d_class, [*s, "d"]).select(*s, "dc", "band", "c").distinct()
-    asking, stored = split_hot_bands(qc_bands, dc_bands, "dc", s, part_rows)
-    class_scores = scored(asking.join(stored, [*s, "band", "part"]), [*s, "qc"])
-
-    by_key = Window.partitionBy(*s, "dc").orderBy(F.asc("d"))
-    members = (
-        d_class.withColumn("_r", F.row_number().over(by_key)).where(F.col("_r") <= keep).drop("_r")
-    )
-    order = [F.desc("score"), F.asc("d")]
-    best = (
-        class_scores.join(members, [*s, "dc"])
-        .withColumn("_r", F.row_number().over(Window.partitionBy(*s, "qc").orderBy(*order)))
-        .where(F.col("_r") <= keep)
-        .select(*s, "qc", "d", "score")
-    )
-    per_q = q_class.join(best, [*s, "qc"]).select(*s, "q", "d", "score")
+    band = [*s, "band"]
+    idx = flat.select(*band, F.col("key").alias("d"), F.col("n").alias("c")).where("d IS NOT NULL")
+    asking = qprof.where("q IS NOT NULL")
+    common = idx.groupBy(*band).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > common_band).select(*band)
+    if few_asked:
+        common = common.join(asking.select(*band).distinct(), band, "left_semi")
+    common = common.checkpoint()
+    some_common = not common.isEmpty()
+
+    rare = idx.join(common, band, "left_anti") if some_common else idx
+    met = asking.join(rare, band)
+    if exclude_self:
+        met = met.where(F.col("q") != F.col("d"))
+    cols = [*s, "q", "d", "w", "c"]
+    pairs = met.select(*cols)
+    if some_common:
+        q_common = asking.join(common, band, "left_semi").checkpoint()
+        d_common = idx.join(common, band, "left_semi").checkpoint()
+        # Keys that meet in a rare band are scored by all their bands.
+        more = pairs.select(*s, "q", "d").distinct().join(q_common, [*s, "q"]).join(d_common, [*band, "d"])
+        pairs = pairs.unionByName(more.select(*cols))
+    found = scored(pairs.withColumnRenamed("d", "dc"), [*s, "q"]).select(*s, "q", F.col("dc").alias("d"), "score")
+    if some_common:
+        by_common = best_by_common_bands(q_common, d_common, keep, s, front_rows, part_rows)
+        # A key found both ways has its whole score from the first.
+        found = found.unionByName(by_common).groupBy(*s, "q", "d").agg(F.max("score").alias("score"))
     if exclude_self:
-        per_q = per_q.where(F.col("q") != F.col("d"))
-    ranked = per_q.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*s, "q").orderBy(*order)).cast("int")
-    ).where(F.col("rank") <= k)
+        found = found.where(F.col("q") != F.col("d"))
+    place = F.row_number().over(Window.partitionBy(*s, "q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
+    ranked = found.withColumn("rank", place).where(F.col("rank") <= k)
     return ranked.select(*s, "q", "d", F.col("score").cast("bigint").alias("score"), "rank")
 
 

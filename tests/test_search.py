@@ -8,6 +8,7 @@ from nearbands.operators.search import (
     neighbor_lists,
     query_profile,
     split_hot_bands,
+    summed_scores,
     top_neighbors,
 )
 
@@ -140,3 +141,36 @@ def test_hot_bands_are_split_over_join_keys(spark):
     assert repeated.where("band = '7-7-7'").count() == 8 * 150
     split = top_neighbors(asked, flat, 10, part_rows=20, few_asked=False).collect()
     assert sorted(split) == sorted(top_neighbors(asked, flat, 10).collect())
+
+
+def test_common_bands_of_near_copies_are_searched_exactly(spark):
+    """Near copies of a few texts share most bands; with small limits every way of scoring takes part."""
+    rng = random.Random(5)
+    bases = [[rng.randint(0, 99) for _ in range(10)] for _ in range(2)]
+    rows = []
+    for i in range(220):
+        sig = [v if rng.random() < 0.85 else rng.randint(100, 103) for v in rng.choice(bases)]
+        rows += [(f"k{rng.randint(0, 180):03}", sig)] * rng.choice([1, 1, 1, 3])
+    sigs = _sigs(spark, rows)
+    flat, asked = postings(sigs, "key", "min_hashes", 3), query_profile(sigs, "key", "min_hashes", 3)
+    for common_band, front_rows in ((5, 1), (20, 8)):
+        got = top_neighbors(asked, flat, 4, common_band=common_band, front_rows=front_rows, part_rows=20)
+        assert sorted(tuple(r) for r in got.collect()) == brute_top(rows, 3, 4)
+
+
+def test_near_copies_are_not_all_paired(spark):
+    """Only keys that share a rare band are paired; a band that all share adds no pairs."""
+    rng = random.Random(6)
+    base = list(range(10))
+    rows = [(f"k{i:04}", [v if rng.random() < 0.9 else 1000 * i + v + 10 for v in base]) for i in range(600)]
+    sigs = _sigs(spark, rows)
+    flat, asked = postings(sigs, "key", "min_hashes", 3), query_profile(sigs, "key", "min_hashes", 3)
+    seen = []
+
+    def counted(pairs, by):
+        seen.append(pairs.count())
+        return summed_scores(pairs, by)
+
+    got = top_neighbors(asked, flat, 4, few_asked=False, scored=counted)
+    assert sorted(tuple(r) for r in got.collect()) == brute_top(rows, 3, 4)
+    assert seen[0] < 20 * len(rows)
