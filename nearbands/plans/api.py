@@ -18,7 +18,7 @@ from nearbands.functions.hashing import HashFamily
 from nearbands.operators.index import postings
 from nearbands.operators.search import neighbor_lists, query_profile, top_neighbors
 from nearbands.operators.signatures import sign_texts
-from nearbands.plans.store import IndexStore, IndexVersion
+from nearbands.plans.store import SORTED_PARTS, IndexStore, IndexVersion
 
 
 def build_index(
@@ -50,7 +50,8 @@ def build_index(
     version = store.begin()
     store.write_table(version, "signatures", sigs)
     written = store.spark.read.parquet(f"{version}/signatures")
-    store.write_table(version, "postings", postings(written, "key", "min_hashes", m, n=family.n), sort_by="band")
+    flat = postings(written, "key", "min_hashes", m, n=family.n, parts=SORTED_PARTS)
+    store.write_table(version, "postings", flat, sort_by="band", dealt=True)
     return store.commit(
         version,
         {"k": k, "n": family.n, "m": m, "param_set": family.name, "coefficients": [[a, b] for a, b in family.pairs]},

@@ -16,7 +16,7 @@ from nearbands.operators.index import postings
 from nearbands.operators.signatures import sign_texts
 from nearbands.plans.growing_index import GrowingIndex, index_params, utc_day
 from nearbands.plans.params import M, TABLE_BUILD, TABLE_N
-from nearbands.plans.store import IndexStore, new_version_name, store_for
+from nearbands.plans.store import SORTED_PARTS, IndexStore, new_version_name, store_for
 from nearbands.sources.tables import ROW_FILE, ROW_INDEX, read_table, spread, table_path
 
 CORPUS = "keyed_texts"
@@ -46,7 +46,8 @@ def build_index_from_table(spark: SparkSession, folder: str) -> DataFrame:
     version = store.begin()
     store.write_table(version, "signatures", signed)
     written = spark.read.parquet(f"{version}/signatures")
-    store.write_table(version, "postings", postings(written, "key", "min_hashes", M, n=TABLE_N), sort_by="band")
+    flat = postings(written, "key", "min_hashes", M, n=TABLE_N, parts=SORTED_PARTS)
+    store.write_table(version, "postings", flat, sort_by="band", dealt=True)
     store.commit(version, TABLE_BUILD.record(family, source=table_path(folder, CORPUS)))
     return written
 

@@ -11,7 +11,7 @@ from nearbands.operators.index import postings
 from nearbands.operators.manifests import accepted_rows, entry_matches, request_status
 from nearbands.operators.signatures import sign_texts
 from nearbands.plans.params import M, SERVED_BUILD, SERVED_N
-from nearbands.plans.store import IndexStore, ensure_checkpoint_dir
+from nearbands.plans.store import SORTED_PARTS, IndexStore, ensure_checkpoint_dir
 from nearbands.sources.file_store import list_files, read_contents
 from nearbands.sources.requests import ACCEPTED, build_bodies, manifest_entries
 
@@ -38,7 +38,8 @@ def rebuild_index(requests: DataFrame, root: str, family: HashFamily, store: Ind
     version = store.begin()
     store.write_table(version, "signatures", signed.select("key", "path", "min_hashes"))
     written = spark.read.parquet(f"{version}/signatures")
-    store.write_table(version, "postings", postings(written, "key", "min_hashes", M, n=SERVED_N), sort_by="band")
+    flat = postings(written, "key", "min_hashes", M, n=SERVED_N, parts=SORTED_PARTS)
+    store.write_table(version, "postings", flat, sort_by="band", dealt=True)
     store.write_table(version, "unmatched", unmatched)
     store.commit(version, SERVED_BUILD.record(family, source=root))
     return written

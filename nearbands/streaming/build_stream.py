@@ -17,7 +17,7 @@ from nearbands.operators.index import postings
 from nearbands.operators.manifests import validate_builds
 from nearbands.plans.build import sign_build_rows
 from nearbands.plans.params import M, SERVED_BUILD, SERVED_N
-from nearbands.plans.store import IndexStore, store_for
+from nearbands.plans.store import SORTED_PARTS, IndexStore, store_for
 from nearbands.sources.requests import ACCEPTED
 from nearbands.sources.tables import read_table
 from nearbands.streaming.common import earlier_batches, run_to_end, table_stream, write_batch
@@ -48,7 +48,8 @@ def start_builds(spark: SparkSession, source: DataFrame, files: DataFrame, hash_
         version = store.begin()
         store.write_table(version, "signatures", chosen.select("request_id", "key", "path", "min_hashes"))
         written = s.read.parquet(f"{version}/signatures")
-        store.write_table(version, "postings", postings(written, "key", "min_hashes", M, n=SERVED_N), sort_by="band")
+        flat = postings(written, "key", "min_hashes", M, n=SERVED_N, parts=SORTED_PARTS)
+        store.write_table(version, "postings", flat, sort_by="band", dealt=True)
         store.commit(
             version,
             SERVED_BUILD.record(

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from nearbands.functions import INT_MAX, HashFamily
+from nearbands.operators.index import postings
 from nearbands.operators.signatures import sign_integer_sets, sign_texts
 
 GOLDEN = [
@@ -48,3 +49,14 @@ def test_equal_rows_stay_separate(spark):
     out = sign_texts(df, "text", 3, HashFamily.fixed(2), ["rid"], ["key"]).select("key", "min_hashes")
     assert out.count() == 2
     assert out.select(F.countDistinct("min_hashes")).collect()[0][0] == 1
+
+
+def test_index_is_dealt_out_by_band_in_one_shuffle(spark):
+    rows = [(f"k{i % 40}", [1, 2, 3, i % 7, i]) for i in range(200)]
+    sigs = spark.createDataFrame(rows, "key string, min_hashes array<bigint>")
+    dealt = postings(sigs, "key", "min_hashes", 3, parts=2)
+    assert sorted(dealt.collect()) == sorted(postings(sigs, "key", "min_hashes", 3).collect())
+    spread = dealt.withColumn("at", F.spark_partition_id()).groupBy("band").agg(F.count_distinct("at").alias("n"))
+    assert spread.agg(F.max("n")).first()[0] <= 2
+    plan = dealt.sortWithinPartitions("band")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
