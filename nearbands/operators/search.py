@@ -38,6 +38,10 @@ SPLIT_BANDS = 1000
 COMMON_BAND = 50
 #: Rows of each common band that a threshold search reads first.
 FRONT_ROWS = 30
+#: Classes of each common band, by weight and by smallest keys, that others are measured against.
+LEADERS = 5
+#: Common bands up to which their list is sent to every task.
+BROADCAST_BANDS = 100_000
 
 
 def split_hot_bands(
@@ -102,6 +106,32 @@ def _first_rows(df: DataFrame, by: list[str], order: list, keep: int) -> DataFra
     return df.withColumn("_r", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("_r") <= keep).drop("_r")
 
 
+def _contenders(keys: DataFrame, bands: DataFrame, keep: int, s: list[str], leaders: int = LEADERS) -> DataFrame:
+    """``keys`` without those that can be among the ``keep`` best of no query.
+
+    ``keys`` is ``scope..., dc, d`` with the first ``keep`` members of each class and
+    ``bands`` is ``scope..., dc, band, c``.  If a class has at least the weight of another
+    one in each of its bands, its members score at least as well for every query.  Keys of
+    the other class that come after ``keep`` such members are therefore never needed.
+    Only a few leading classes of each band are tried, so that the work grows with ``bands``.
+    """
+    full = keys.groupBy(*s, "dc").agg(F.count(F.lit(1)).alias("_n"), F.max("d").alias("last")).where(F.col("_n") == keep)
+    weights = bands.groupBy(*s, "dc").agg(F.sum("c").alias("weight"))
+    able = bands.join(full.drop("_n").join(weights, [*s, "dc"]), [*s, "dc"])
+    by_band = Window.partitionBy(*s, "band")
+    heaviest = F.row_number().over(by_band.orderBy(F.desc("weight"), F.asc("last")))
+    earliest = F.row_number().over(by_band.orderBy(F.asc("last"), F.desc("weight")))
+    chosen = able.withColumn("_h", heaviest).withColumn("_e", earliest).where(F.least("_h", "_e") <= leaders)
+    leading = able.join(chosen.select(*s, "dc").distinct(), [*s, "dc"], "left_semi").select(
+        *s, "band", F.col("dc").alias("leader"), F.col("c").alias("most"), "last"
+    )
+    covered = bands.join(leading, [*s, "band"]).where("most >= c").groupBy(*s, "dc", "leader").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("last").alias("last")
+    )
+    limits = covered.where(F.col("_n") == F.col("dc.nb")).groupBy(*s, "dc").agg(F.min("last").alias("last"))
+    return keys.join(limits, [*s, "dc"], "left").where("last IS NULL OR d <= last").drop("last")
+
+
 def summed_scores(pairs: DataFrame, by: list[str]) -> DataFrame:
     """``by..., dc, score`` from ``by..., dc, w, c``: the exact score of every candidate ``dc``."""
     return pairs.groupBy(*by, "dc").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
@@ -116,8 +146,10 @@ def best_by_common_bands(
     ``asking`` is ``scope..., q, band, w`` and ``stored`` is ``scope..., band, d, c``.
     Keys with identical rows score identically, so they are grouped into classes by a
     128-bit fingerprint, and only the first ``keep`` members of a class are expanded.
+    Classes that others outdo in every band are left out (``_contenders``), so that a
+    group of near copies with many different profiles leaves few to compare.
 
-    Classes meet in a threshold search (Fagin, Lotem and Naor, 2001).  Every band lists
+    The remaining classes meet in a threshold search (Fagin, Lotem and Naor, 2001).  Every band lists
     its classes by falling ``c``, then by key.  Those among the first ``front_rows`` of
     any band are scored in full.  All others come later in each of their bands, which
     bounds their scores; only queries whose results do not reach that bound are scored
@@ -128,6 +160,8 @@ def best_by_common_bands(
     d_of, d_bands = _classes(stored, s, "d", "c", "dc")
     keys = _first_rows(d_of, [*s, "dc"], [F.asc("d")], keep).checkpoint()
     q_bands, d_bands = q_bands.checkpoint(), d_bands.checkpoint()
+    keys = _contenders(keys, d_bands, keep, s).checkpoint()
+    d_bands = d_bands.join(keys.select(*s, "dc").distinct(), [*s, "dc"], "left_semi").checkpoint()
 
     def best(pairs: DataFrame) -> DataFrame:
         scores = pairs.groupBy(*s, "qc", "dc").agg(F.sum(F.col("w") * F.col("c")).alias("score"))
@@ -159,6 +193,16 @@ def best_by_common_bands(
     return q_of.join(found, [*s, "qc"]).select(*s, "q", "d", "score")
 
 
+def _common_bands(idx: DataFrame, band: list[str], common_band: int) -> DataFrame:
+    """Bands of more than ``common_band`` rows: most bands are ruled out by counting short hashes."""
+    hashed = F.xxhash64(*band)
+    frequent = idx.groupBy(hashed.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > common_band).select("_h").checkpoint()
+    if frequent.count() <= BROADCAST_BANDS:
+        frequent = F.broadcast(frequent)
+    sizes = idx.withColumn("_h", hashed).join(frequent, "_h", "left_semi").groupBy(*band).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.where(F.col("_n") > common_band).select(*band)
+
+
 def top_neighbors(
     qprof: DataFrame,
     flat: DataFrame,
@@ -191,11 +235,11 @@ def top_neighbors(
     band = [*s, "band"]
     idx = flat.select(*band, F.col("key").alias("d"), F.col("n").alias("c")).where("d IS NOT NULL")
     asking = qprof.where("q IS NOT NULL")
-    common = idx.groupBy(*band).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > common_band).select(*band)
-    if few_asked:
-        common = common.join(asking.select(*band).distinct(), band, "left_semi")
-    common = common.checkpoint()
-    some_common = not common.isEmpty()
+    common = _common_bands(idx, band, common_band).checkpoint()
+    n_common = common.count()
+    some_common = n_common > 0
+    if n_common <= BROADCAST_BANDS:
+        common = F.broadcast(common)
 
     rare = idx.join(common, band, "left_anti") if some_common else idx
     met = asking.join(rare, band)
@@ -205,9 +249,14 @@ def top_neighbors(
     pairs = met.select(*cols)
     if some_common:
         q_common = asking.join(common, band, "left_semi").checkpoint()
-        d_common = idx.join(common, band, "left_semi").checkpoint()
-        # Keys that meet in a rare band are scored by all their bands.
-        more = pairs.select(*s, "q", "d").distinct().join(q_common, [*s, "q"]).join(d_common, [*band, "d"])
+        d_common = idx.join(common, band, "left_semi")
+        if few_asked:
+            d_common = d_common.join(q_common.select(*band).distinct(), band, "left_semi")
+        d_common = d_common.checkpoint()
+        # Keys that meet in a rare band are scored by all their bands.  Summing their weights
+        # reads the same columns as above, so that one shuffle of the index serves both.
+        meeting = pairs.groupBy(*s, "q", "d").agg(F.sum(F.col("w") * F.col("c")).alias("_met")).where("_met > 0")
+        more = meeting.drop("_met").join(q_common, [*s, "q"]).join(d_common, [*band, "d"])
         pairs = pairs.unionByName(more.select(*cols))
     found = scored(pairs.withColumnRenamed("d", "dc"), [*s, "q"]).select(*s, "q", F.col("dc").alias("d"), "score")
     if some_common:

@@ -4,6 +4,9 @@ import random
 
 from nearbands.operators.index import cap_postings, posting_lists, postings
 from nearbands.operators.search import (
+    _classes,
+    _contenders,
+    _first_rows,
     collision_scores,
     neighbor_lists,
     query_profile,
@@ -174,3 +177,24 @@ def test_near_copies_are_not_all_paired(spark):
     got = top_neighbors(asked, flat, 4, few_asked=False, scored=counted)
     assert sorted(tuple(r) for r in got.collect()) == brute_top(rows, 3, 4)
     assert seen[0] < 20 * len(rows)
+
+
+def test_near_copies_with_many_profiles_leave_few_to_compare(spark):
+    rng = random.Random(5)
+    base = list(range(100, 112))
+    rows = []
+    for i in range(400):
+        changed = {rng.randrange(12): 1000 + i for _ in range(i % 4)}
+        rows.append((f"k{i:03d}", [changed.get(j, v) for j, v in enumerate(base)]))
+    rows += rows[::9]  # some keys are stored twice
+    sigs = _sigs(spark, rows)
+    flat = postings(sigs, "key", "min_hashes", 3)
+    got = top_neighbors(query_profile(sigs, "key", "min_hashes", 3), flat, 4, common_band=20)
+    assert sorted(tuple(r) for r in got.collect()) == brute_top(rows, 3, 4)
+
+    common = flat.join(flat.groupBy("band").count().where("count > 20"), "band", "left_semi")
+    members, bands = _classes(common.selectExpr("band", "key AS d", "n AS c"), [], "d", "c", "dc")
+    first = _first_rows(members, ["dc"], ["d"], 5)
+    left = _contenders(first, bands, 5, [])
+    assert first.count() > 100
+    assert left.count() < first.count() / 2
