@@ -50,6 +50,26 @@ def postings(
     return bands.groupBy(*s, "band", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
+def linked_postings(sigs: DataFrame, key_col: str, sig_col: str, m: int, n: int | None = None) -> DataFrame:
+    """Flat index that a search needs no signatures beside: ``band, key, n, n_rows, n_entries, linked``.
+
+    ``n_rows`` counts the key's rows that have the band, which is the weight of the band
+    when the key is searched for.  ``n_entries`` is the sum of ``n`` over the band.
+    ``linked`` tells whether any other key has the band.  Bands of one key never lead to
+    a neighbour, and most bands are such.  Rows of one band lie in one partition.
+    """
+    rows = sigs.select(F.col(key_col).alias("key"), band_array(F.col(sig_col), m, n).alias("_bands"))
+    bands = rows.select("key", "_bands", F.array_distinct("_bands").alias("_once")).select(
+        "key", "_bands", (F.size("_once") < F.size("_bands")).alias("_repeats"), F.explode("_once").alias("band")
+    )
+    times = F.when(F.col("_repeats"), F.size(F.filter("_bands", lambda b: b == F.col("band")))).otherwise(1)
+    flat = bands.select("band", "key", times.alias("_times")).repartition("band").groupBy("band", "key").agg(
+        F.sum("_times").alias("n"), F.count(F.lit(1)).alias("n_rows")
+    )
+    band = Window.partitionBy("band")
+    return flat.withColumns({"n_entries": F.sum("n").over(band), "linked": F.count(F.lit(1)).over(band) > 1})
+
+
 def merge_postings(flat: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Combine flat postings that may repeat a ``(band, key)`` (appended deltas)."""
     return flat.groupBy(*scope, "band", "key").agg(F.sum("n").alias("n"))

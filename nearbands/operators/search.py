@@ -74,6 +74,12 @@ def query_profile(
     return per_row.groupBy(*s, "q", "band").agg(F.count(F.lit(1)).alias("w"))
 
 
+def stored_profiles(flat: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Query profile (``q, band, w``) of stored keys, all or those in ``keys``, read from an index by ``linked_postings``."""
+    asked = flat if keys is None else flat.join(keys.select("key").distinct(), "key", "left_semi")
+    return asked.select(F.col("key").alias("q"), "band", F.col("n_rows").alias("w"))
+
+
 def collision_scores(
     qprof: DataFrame, flat: DataFrame, exclude_self: bool = True, scope: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The table may repeat keys and rows; every row counts.  Its flat band index
 (``band, key, n``) is built once per input and kept in the index store, and
-every search reads that stored index.
+every search reads that stored index.  Bands that only one key has lie in files
+of their own, which searches for neighbours leave out.
 """
 
 from __future__ import annotations
@@ -14,24 +15,28 @@ from nearbands.operators.index import (
     cap_postings,
     hot_bands,
     index_profile,
+    linked_postings,
     posting_lists,
-    postings,
     sliding_bands,
 )
 from nearbands.operators.search import (
     collision_scores,
     neighbor_lists,
     query_profile,
+    split_hot_bands,
+    stored_profiles,
     top_neighbors,
 )
 from nearbands.operators.sketched_scores import sketched_scores
 from nearbands.plans.common import quarantine, report
 from nearbands.plans.params import APPROX_K, BAND_CAP, HOT_BANDS, M, TOP_K, STORED_N
-from nearbands.plans.store import SORTED_PARTS, store_for
+from nearbands.plans.store import IndexVersion, ensure_checkpoint_dir, store_for
 from nearbands.sources.requests import ACCEPTED, requested_keys, search_bodies
 from nearbands.sources.tables import files_fingerprint, read_table, table_path
 
 SIGNATURES = "minhash_rows"
+#: Columns of the stored index; the last one names the folder that a row lies in.
+INDEX_COLUMNS = "band string, key string, n bigint, n_rows bigint, n_entries bigint, linked boolean"
 
 
 def signature_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,19 +54,28 @@ def stored_index_version(spark: SparkSession, folder: str, rebuild: bool = False
     rows = signature_rows(spark, folder)
     source = {"table": table_path(folder, SIGNATURES), "files": files_fingerprint(spark, folder, SIGNATURES)}
     current = None if rebuild else store.latest()
-    if current is None or current.params.get("source") != source:
+    if current is None or current.params.get("source") != source or current.params.get("columns") != INDEX_COLUMNS:
         version = store.begin()
         store.write_table(version, "signatures", rows)
-        flat = postings(rows, "key", "min_hashes", M, n=STORED_N, parts=SORTED_PARTS)
-        store.write_table(version, "postings", flat, sort_by="band", dealt=True)
-        current = store.commit(version, {"m": M, "source": source})
+        flat = linked_postings(rows, "key", "min_hashes", M, n=STORED_N)
+        store.write_table(version, "postings", flat, sort_by="band", partition_by=["linked"], dealt=True)
+        current = store.commit(version, {"m": M, "source": source, "columns": INDEX_COLUMNS})
     return store, current
 
 
+def _postings_of(spark: SparkSession, version: IndexVersion) -> DataFrame:
+    return spark.read.schema(INDEX_COLUMNS).parquet(f"{version.path}/postings")
+
+
 def stored_index(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
     """Flat postings of the signature table, built on first use and then read back."""
-    store, version = stored_index_version(spark, folder, rebuild)
-    return store.table("postings", version)
+    _, version = stored_index_version(spark, folder, rebuild)
+    return _postings_of(spark, version)
+
+
+def linked_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored index without bands that only one key has: all that a search for other keys needs."""
+    return stored_index(spark, folder).where("linked")
 
 
 def sliding_bands_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +136,8 @@ def _all_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top-10 neighbours of every stored key: ``key, neighbor, score, rank``."""
-    flat = stored_index(spark, folder)
-    ranked = top_neighbors(_all_key_profiles(spark, folder), flat, TOP_K, few_asked=False)
+    flat = linked_index(spark, folder)
+    ranked = top_neighbors(stored_profiles(flat), flat, TOP_K, few_asked=False)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("neighbor"), "score", "rank")
 
 
@@ -151,7 +165,9 @@ def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
 # -- searches driven by request bodies -----------------------------------------
 
 def _classified_searches(spark: SparkSession, folder: str) -> DataFrame:
-    classified = search_bodies(read_table(spark, folder, "search_requests"))
+    ensure_checkpoint_dir(spark)
+    # Parsing costs more than anything else that is done with a request, so it is done once.
+    classified = search_bodies(read_table(spark, folder, "search_requests")).checkpoint()
     quarantine(
         spark,
         "search_requests",
@@ -209,9 +225,9 @@ def find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     Each distinct requested key is searched once against the stored index and
     the answers are joined back to the requests that asked for it.
     """
-    keys, qrows = _requested(spark, folder)
-    flat = stored_index(spark, folder)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K)
+    keys = requested_keys(_classified_searches(spark, folder))
+    flat = linked_index(spark, folder)
+    ranked = top_neighbors(stored_profiles(flat, keys), flat, TOP_K)
     return _per_request(keys, ranked)
 
 
@@ -248,9 +264,8 @@ def local_search_response(spark: SparkSession, folder: str) -> DataFrame:
     rows = signature_rows(spark, folder)
     known = keys.join(rows.select("key").distinct(), "key", "left_semi")
     distinct_known = known.select("key").distinct()
-    qrows = rows.join(distinct_known, "key", "left_semi")
-    flat = stored_index(spark, folder)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K)
+    flat = linked_index(spark, folder)
+    ranked = top_neighbors(stored_profiles(flat, keys), flat, TOP_K)
     lists = neighbor_lists(distinct_known, ranked)
     per_request = known.join(lists, "key").groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "neighbors"))).alias("_m")

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from nearbands.functions import INT_MAX, HashFamily
-from nearbands.operators.index import postings
+from nearbands.operators.index import cap_postings, linked_postings, posting_lists, postings
+from nearbands.operators.search import query_profile, stored_profiles
 from nearbands.operators.signatures import sign_integer_sets, sign_texts
 
 GOLDEN = [
@@ -51,6 +52,24 @@ def test_equal_rows_stay_separate(spark):
     assert out.select(F.countDistinct("min_hashes")).collect()[0][0] == 1
 
 
+def test_linked_postings_hold_profiles_and_sizes_and_mark_bands_of_one_key(spark):
+    rows = [("a", [1, 2, 3, 4]), ("a", [1, 2, 3, 9]), ("b", [1, 2, 3, 7]), ("c", [5, 5, 5, 5, 5]), ("d", [1, 2])]
+    sigs = spark.createDataFrame(rows, "key string, min_hashes array<bigint>")
+    found = linked_postings(sigs, "key", "min_hashes", 3)
+    assert sorted(tuple(r) for r in found.select("band", "key", "n", "n_rows", "n_entries", "linked").collect()) == [
+        ("1-2-3", "a", 2, 2, 3, True), ("1-2-3", "b", 1, 1, 3, True), ("2-3-4", "a", 1, 1, 1, False),
+        ("2-3-7", "b", 1, 1, 1, False), ("2-3-9", "a", 1, 1, 1, False), ("5-5-5", "c", 3, 1, 3, False),
+    ]
+    asked = spark.createDataFrame([("a",), ("c",), ("a",)], "key string")
+    wanted = query_profile(sigs.where("key IN ('a', 'c')"), "key", "min_hashes", 3)
+    assert sorted(stored_profiles(found, asked).collect()) == sorted(wanted.collect())
+    plain = posting_lists(postings(sigs, "key", "min_hashes", 3))
+    assert sorted(posting_lists(found).collect()) == sorted(plain.collect())
+    kept, dropped = cap_postings(found, 2)
+    assert {r.band for r in kept.collect()} == {"2-3-4", "2-3-7", "2-3-9"}
+    assert sorted(tuple(r) for r in dropped.collect()) == [("1-2-3", 3), ("5-5-5", 3)]
+
+
 def test_index_is_dealt_out_by_band_in_one_shuffle(spark):
     rows = [(f"k{i % 40}", [1, 2, 3, i % 7, i]) for i in range(200)]
     sigs = spark.createDataFrame(rows, "key string, min_hashes array<bigint>")
