@@ -149,6 +149,21 @@ def neighbor_lists_job(spark: SparkSession, folder: str) -> DataFrame:
     return neighbor_lists(keys, ranked)
 
 
+def _approximate_candidates(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
+    """About the ``APPROX_K`` best candidates of stored keys, each key itself included: ``q, d, score, rank``.
+
+    Scores of other keys are sketched; that of the key itself is exact.
+    """
+    flat = linked_index(spark, folder)
+    others = top_neighbors(stored_profiles(flat, keys), flat, APPROX_K, few_asked=keys is not None, scored=sketched_scores)
+    own = stored_index(spark, folder).groupBy("key").agg(F.sum(F.col("n") * F.col("n_rows")).alias("score"))
+    if keys is not None:
+        own = own.join(keys.select("key").distinct(), "key", "left_semi")
+    found = others.select("q", "d", "score").unionByName(own.select(F.col("key").alias("q"), F.col("key").alias("d"), "score"))
+    place = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
+    return found.withColumn("rank", place).where(F.col("rank") <= APPROX_K)
+
+
 def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """About the 11 most frequent band-collision candidates of every key, itself included.
 
@@ -246,11 +261,8 @@ def approx_find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
     Scores are sketched as in ``approx_top_candidates``.
     """
-    keys, qrows = _requested(spark, folder)
-    flat = stored_index(spark, folder)
-    top = top_neighbors(
-        query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, APPROX_K, exclude_self=False, scored=sketched_scores
-    ).where(F.col("q") != F.col("d"))
+    keys = requested_keys(_classified_searches(spark, folder))
+    top = _approximate_candidates(spark, folder, keys).where(F.col("q") != F.col("d"))
     reranked = top.withColumn(
         "rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("d"))).cast("int")
     )
