@@ -130,10 +130,6 @@ def identical_signature_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.where(F.col("_n_keys") >= 2).select("min_hashes", "keys", "n_rows")
 
 
-def _all_key_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return query_profile(signature_rows(spark, folder), "key", "min_hashes", M, n=STORED_N)
-
-
 def rank_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact top-10 neighbours of every stored key: ``key, neighbor, score, rank``."""
     flat = linked_index(spark, folder)
@@ -170,10 +166,7 @@ def approx_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     Counts come from a sketch of bounded size for each key.  They are exact for keys
     with few candidates and otherwise off by at most 0.35 % of the key's total.
     """
-    flat = stored_index(spark, folder)
-    ranked = top_neighbors(
-        _all_key_profiles(spark, folder), flat, APPROX_K, exclude_self=False, few_asked=False, scored=sketched_scores
-    )
+    ranked = _approximate_candidates(spark, folder)
     return ranked.select(F.col("q").alias("key"), F.col("d").alias("candidate"), F.col("score").alias("count"))
 
 
