@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearbands.operators.search import query_profile, top_neighbors
-from nearbands.plans.params import M, TOP_K, STORED_N
-from nearbands.plans.signature_table import signature_rows, stored_index
+from nearbands.operators.search import stored_profiles, top_neighbors
+from nearbands.plans.params import TOP_K
+from nearbands.plans.signature_table import linked_index
 from nearbands.plans.store import store_for
 from nearbands.sources.requests import ACCEPTED, requested_keys, search_bodies
 from nearbands.streaming.common import earlier_batches, run_to_end, table_stream, write_batch
 
 
-def start_search(spark: SparkSession, source: DataFrame, rows: DataFrame, flat: DataFrame, base: str, trigger: dict):
+def start_search(spark: SparkSession, source: DataFrame, flat: DataFrame, base: str, trigger: dict):
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         seen = earlier_batches(s, f"{base}/seen", batch_id)
@@ -32,8 +32,7 @@ def start_search(spark: SparkSession, source: DataFrame, rows: DataFrame, flat:
             batch_id,
         )
         keys = requested_keys(classified)
-        qrows = rows.join(keys.select("key").distinct(), "key", "left_semi")
-        ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), flat, TOP_K)
+        ranked = top_neighbors(stored_profiles(flat, keys), flat, TOP_K)
         answers = keys.select("request_id", "key").join(ranked.withColumnRenamed("q", "key"), "key").select(
             "request_id", "key", F.col("d").alias("neighbor"), "score", "rank"
         )
@@ -51,8 +50,7 @@ def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the search requests; returns every answer ``request_id, key, neighbor, score, rank``."""
     base = store_for(spark, "search_stream", folder).path
     query = start_search(
-        spark, table_stream(spark, folder, "search_requests"), signature_rows(spark, folder),
-        stored_index(spark, folder), base, {"availableNow": True},
+        spark, table_stream(spark, folder, "search_requests"), linked_index(spark, folder), base, {"availableNow": True}
     )
     run_to_end(query)
     return spark.read.parquet(f"{base}/answers").select("request_id", "key", "neighbor", "score", "rank")
