@@ -241,11 +241,11 @@ def find_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_neighbors_capped(spark: SparkSession, folder: str, cap: int = BAND_CAP) -> DataFrame:
     """``find_neighbors`` over the index without bands of more than ``cap`` entries."""
-    keys, qrows = _requested(spark, folder)
-    flat = stored_index(spark, folder)
-    kept, dropped = cap_postings(flat, cap)
+    keys = requested_keys(_classified_searches(spark, folder))
+    _, dropped = cap_postings(stored_index(spark, folder), cap)
     report(spark, "search_dropped_bands", dropped)
-    ranked = top_neighbors(query_profile(qrows, "key", "min_hashes", M, n=STORED_N), kept, TOP_K)
+    kept, _ = cap_postings(linked_index(spark, folder), cap)
+    ranked = top_neighbors(stored_profiles(kept, keys), kept, TOP_K)
     return _per_request(keys, ranked)
 
 
