@@ -79,8 +79,12 @@ def posting_lists(flat: DataFrame) -> DataFrame:
     """List form: ``band, keys, n_entries``; keys ascending by code point, repeats kept.
 
     Keys are first reduced to ``(key, n)`` pairs, so the per-band list that is
-    gathered has one element per distinct key before it is expanded.
+    gathered has one element per distinct key before it is expanded.  Bands that an
+    index marks as those of a single key are listed without gathering.
     """
+    if "linked" in flat.columns:
+        alone = flat.where(~F.col("linked")).select("band", F.array_repeat("key", F.col("n").cast("int")).alias("keys"), "n_entries")
+        return posting_lists(flat.where("linked").select("band", "key", "n")).unionByName(alone)
     grouped = flat.groupBy("band").agg(
         F.sort_array(F.collect_list(F.struct("key", "n"))).alias("_kn"),
         F.sum("n").alias("n_entries"),
