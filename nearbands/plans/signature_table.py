@@ -101,12 +101,14 @@ def capped_band_index(spark: SparkSession, folder: str, cap: int = BAND_CAP) ->
     rows = signature_rows(spark, folder)
     kept, dropped = cap_postings(stored_index(spark, folder), cap)
     store = store_for(spark, "capped_signature_index", folder)
-    version = store.write_index(
-        rows, kept, {"m": M, "cap": cap, "source": {"table": table_path(folder, SIGNATURES)}},
-        extra={"dropped_bands": dropped},
-    )
+    folder_of_version = store.begin()
+    store.write_table(folder_of_version, "signatures", rows)
+    # Whole bands are left out, so the others still lie as they were stored.
+    store.write_table(folder_of_version, "postings", kept, sort_by="band", partition_by=["linked"], dealt=True)
+    store.write_table(folder_of_version, "dropped_bands", dropped)
+    version = store.commit(folder_of_version, {"m": M, "cap": cap, "source": {"table": table_path(folder, SIGNATURES)}})
     report(spark, "dropped_bands", store.table("dropped_bands", version))
-    return posting_lists(store.table("postings", version))
+    return posting_lists(_postings_of(spark, version))
 
 
 def band_index_profile(spark: SparkSession, folder: str) -> DataFrame:
