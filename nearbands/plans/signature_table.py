@@ -209,8 +209,14 @@ def search_request_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Band sets of the requested keys: ``key, band, n_rows``."""
-    _, qrows = _requested(spark, folder)
-    return query_profile(qrows, "key", "min_hashes", M, n=STORED_N).select(
+    keys = requested_keys(_classified_searches(spark, folder))
+    # A key with very many rows is dealt to several tasks, like a band with very many keys.
+    asked, rows = split_hot_bands(
+        keys.select(F.col("key").alias("band")).distinct(),
+        signature_rows(spark, folder).withColumnRenamed("key", "band"), "min_hashes",
+    )
+    qrows = rows.join(asked, ["band", "part"], "left_semi")
+    return query_profile(qrows, "band", "min_hashes", M, n=STORED_N).select(
         F.col("q").alias("key"), "band", F.col("w").alias("n_rows")
     )
 
