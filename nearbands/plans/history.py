@@ -2,8 +2,8 @@
 
 The log of writes gives every version of a file a span of time in which it was
 current.  A build read the versions current when it was received.  Which build
-answered a search follows from the builds' files alone, so only versions that
-an answering build read are signed, each once, however many builds read it.
+answered a search follows from the number of its files alone, so only files that
+an answering build names are signed, each version once, however many builds read it.
 """
 
 from __future__ import annotations
@@ -12,17 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearbands.functions.hashing import HashFamily
-from nearbands.functions.text import utf8_text
-from nearbands.operators.index import postings
-from nearbands.operators.manifests import request_status
-from nearbands.operators.search import query_profile, top_neighbors
-from nearbands.operators.signatures import sign_texts
-from nearbands.plans.build import as_of_builds
+from nearbands.plans.build import answers_of_builds
 from nearbands.plans.common import quarantine
-from nearbands.plans.params import M, SERVED_BUILD, SERVED_N, TOP_K
+from nearbands.plans.params import SERVED_BUILD
 from nearbands.plans.store import store_for
 from nearbands.sources.files import match_patterns
-from nearbands.sources.requests import ACCEPTED, build_bodies, manifest_entries, requested_keys, search_bodies
+from nearbands.sources.requests import ACCEPTED, search_bodies
 from nearbands.sources.tables import read_table
 
 ANSWERS = "array<struct<key: string, neighbors: array<struct<docKey: string, score: bigint>>>>"
@@ -64,37 +59,14 @@ def replay_searches(builds: DataFrame, writes: DataFrame, searches: DataFrame, f
     search.  ``answers`` has one element for each requested key found in it, by
     key; it is null when the search was rejected or no build was live.
     """
-    classified = build_bodies(builds)
-    matched = write("matched", matches_at_the_time(manifest_entries(classified), file_spans(writes)))
-    status = write("status", request_status(classified, matched))
-    accepted = status.where(F.col("status") == ACCEPTED).select("request_id")
-    rows = matched.where(F.col("path").isNotNull()).join(accepted, "request_id", "left_semi")
-
     asked = write("searches", search_bodies(searches))
-    live = rows.groupBy(F.col("request_id").alias("build_id")).agg(F.first("received_at").alias("received_at"))
-    valid = asked.where(F.col("status") == ACCEPTED)
-    assigned = write("assigned", as_of_builds(asked.select("request_id", "received_at"), live))
-    wanted = requested_keys(valid).join(assigned, "request_id").select("request_id", "build_id", "key")
-    searched = wanted.select("build_id", "key").distinct()
-
-    used = rows.withColumnRenamed("request_id", "build_id").join(searched.select("build_id").distinct(), "build_id", "left_semi")
-    read = writes.join(used.select("path", "written_at").distinct(), ["path", "written_at"], "left_semi")
-    # A repeated write has the same identity, so its rows make one signature.
-    signed = write("signatures", sign_texts(
-        read.select("path", "written_at", utf8_text("content").alias("text")), "text", SERVED_BUILD.k, family, ["path", "written_at"]
-    ))
-    build_rows = write("builds", used.join(signed, ["path", "written_at"]).select("build_id", "key", "min_hashes"))
-
-    found = build_rows.join(searched, ["build_id", "key"], "left_semi")
-    ranked = top_neighbors(
-        query_profile(found, "key", "min_hashes", M, scope=["build_id"], n=SERVED_N),
-        postings(build_rows, "key", "min_hashes", M, scope=["build_id"], n=SERVED_N), TOP_K, scope=["build_id"],
-    )
+    versions = writes.join(file_spans(writes), ["path", "written_at"])
+    assigned, wanted, found, ranked = answers_of_builds(builds, versions, asked, family, write)
     lists = ranked.groupBy("build_id", F.col("q").alias("key")).agg(
         F.sort_array(F.collect_list(F.struct("rank", F.col("d").alias("docKey"), "score"))).alias("ranked")
     )
     neighbors = F.transform(F.coalesce("ranked", F.array()), lambda r: F.struct(r["docKey"].alias("docKey"), r["score"].alias("score")))
-    answered = found.select("build_id", "key").distinct().join(lists, ["build_id", "key"], "left").select(
+    answered = found.join(lists, ["build_id", "key"], "left").select(
         "build_id", "key", neighbors.alias("neighbors")
     )
     per_request = wanted.join(answered, ["build_id", "key"]).groupBy("request_id").agg(
